@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 _PID = "_rk_pid"
 _MID = "_rk_mid"
@@ -31,14 +32,42 @@ def _sort_key(c: str | Column) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
 
 
+def checkpoint_dir(spark) -> str | None:
+    """The shared folder the cluster names for checkpoints, if any."""
+    d = spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+    return conf
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Fix a DataFrame's rows and partitioning so that several consumers see
+    the same rows in the same partitions: a reliable checkpoint in the
+    cluster's checkpoint folder when one is configured (this also cuts the
+    lineage, so a lost executor does not force a re-plan), else a persisted
+    copy of the one physical plan."""
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _tagged(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], partitions: int | None):
+    """Range-partition and sort, then number rows within each task.
+
+    Row numbers are only meaningful against the partitioning that produced
+    them, and the rows are consumed twice (for the per-task summary and for
+    the rows themselves), so the numbered frame is materialized once."""
     sort_exprs = [F.col(k) for k in keys] + [_sort_key(c) for c in order]
     ranged = df.repartitionByRange(_partitions(df, partitions), *sort_exprs).sortWithinPartitions(*sort_exprs)
-    return ranged.select(
+    tagged = ranged.select(
         "*",
         F.spark_partition_id().alias(_PID),
         F.monotonically_increasing_id().alias(_MID),
     )
+    return materialize(tagged)
 
 
 def _blocks(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:

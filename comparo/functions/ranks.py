@@ -111,14 +111,80 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - d * (1 - t)).otherwise(a + d * t)
 
 
+#: Largest group whose values one task may hold for an in-memory quantile.
+MAX_IN_MEMORY_GROUP = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     specs: Sequence[tuple[str, str, float]],
     partitions: int | None = None,
+    max_in_memory_group: int = MAX_IN_MEMORY_GROUP,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, per group.
 
+    Groups of at most ``max_in_memory_group`` rows use Spark's ``percentile``
+    aggregate, whose buffer then holds a bounded number of values; larger
+    groups are ranked with the distributed range sort, which splits them over
+    many tasks. Finding the large groups collects at most
+    ``rows / max_in_memory_group`` keys. Null values are skipped per column;
+    rows with a null key are dropped. Returns one row per group that has
+    values, with one column per spec."""
+    keys = list(keys)
+    columns: list[str] = []
+    for _, c, _ in specs:
+        if c not in columns:
+            columns.append(c)
+    base = df
+    for k in keys:
+        base = base.where(F.col(k).isNotNull())
+    values = [F.col(c).cast("double") for c in columns]
+    base = base.select(
+        *keys, *[F.when(~F.isnan(v), v).alias(c) for v, c in zip(values, columns)]
+    ).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else base.agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    large = sizes.where(F.col("_n") > max_in_memory_group).drop("_n").collect()
+    if not large:
+        return _in_memory_quantiles(base, keys, specs)
+    if not keys:
+        return distributed_quantiles(base, keys, specs, partitions)
+    large_keys = base.sparkSession.createDataFrame(large, sizes.drop("_n").schema)
+    # At most rows / max_in_memory_group keys.
+    small = base.join(F.broadcast(large_keys), keys, "left_anti")
+    big = base.join(F.broadcast(large_keys), keys, "left_semi")
+    return _in_memory_quantiles(small, keys, specs).unionByName(distributed_quantiles(big, keys, specs, partitions))
+
+
+def _in_memory_quantiles(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, str, float]]) -> DataFrame:
+    by_col: dict[str, list[tuple[str, float]]] = {}
+    for name, c, q in specs:
+        by_col.setdefault(c, []).append((name, float(q)))
+    aggs = [
+        F.percentile(F.col(c), F.array(*[F.lit(q) for _, q in wanted])).alias(f"_pq_{i}")
+        for i, (c, wanted) in enumerate(by_col.items())
+    ]
+    grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    outs = []
+    for i, (c, wanted) in enumerate(by_col.items()):
+        for j, (name, _) in enumerate(wanted):
+            outs.append(F.col(f"_pq_{i}")[j].alias(name))
+    names = [name for name, _, _ in specs]
+    return grouped.select(*keys, *outs).select(*keys, *names)
+
+
+def distributed_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    specs: Sequence[tuple[str, str, float]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact quantiles through the distributed range sort, for any group size.
+
     ``specs`` lists ``(output_name, value_column, q)``. Quantile q of n sorted
     values lies at 0-based position (n - 1) q, interpolated between its two
     neighbours. Null values are skipped per column; rows with a null key are

@@ -2,7 +2,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from comparo.functions.ranks import exact_quantiles, prefix_sum, with_rank
+import pytest
+
+from comparo.functions.ranks import distributed_quantiles, exact_quantiles, prefix_sum, with_rank
 
 
 def _frame(spark, n=3000, seed=7):
@@ -16,10 +18,13 @@ def _frame(spark, n=3000, seed=7):
     return pdf, spark.createDataFrame(pdf)
 
 
-def test_exact_quantiles_match_linear_interpolation(spark):
+@pytest.mark.parametrize("bound", [10_000_000, 500, 0])
+def test_exact_quantiles_match_linear_interpolation(spark, bound):
+    """The in-memory path, a mix (only the hot group is ranked) and the
+    distributed path for every group must give the same values."""
     pdf, df = _frame(spark)
     specs = [("p02", "x", 0.02), ("p25", "x", 0.25), ("med", "x", 0.5), ("p99", "x", 0.99), ("vmed", "v", 0.5)]
-    got = exact_quantiles(df, ["g"], specs).toPandas().set_index("g").sort_index()
+    got = exact_quantiles(df, ["g"], specs, max_in_memory_group=bound).toPandas().set_index("g").sort_index()
     for name, c, q in specs:
         want = pdf.groupby("g")[c].quantile(q).sort_index()
         assert np.allclose(got[name].values, want.values, rtol=0, atol=1e-9), name
@@ -28,7 +33,7 @@ def test_exact_quantiles_match_linear_interpolation(spark):
 def test_global_quantiles_and_partition_independence(spark):
     pdf, df = _frame(spark)
     for parts in (1, 5):
-        got = exact_quantiles(df.repartition(parts), [], [("m", "x", 0.5), ("p10", "x", 0.1)], partitions=parts + 2).collect()[0]
+        got = distributed_quantiles(df.repartition(parts), [], [("m", "x", 0.5), ("p10", "x", 0.1)], partitions=parts + 2).collect()[0]
         assert got["m"] == pdf["x"].quantile(0.5)
         assert abs(got["p10"] - pdf["x"].quantile(0.1)) < 1e-9
 

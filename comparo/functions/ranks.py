@@ -121,9 +121,14 @@ def exact_quantiles(
     specs: Sequence[tuple[str, str, float]],
     partitions: int | None = None,
     max_in_memory_group: int = MAX_IN_MEMORY_GROUP,
+    extra: Sequence[Column] = (),
+    with_count: bool = False,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, per group.
 
+    ``extra`` aggregates (over the spec columns) and, with ``with_count``, a
+    row count ``n`` are computed in the same pass.
+
     Groups of at most ``max_in_memory_group`` rows use Spark's ``percentile``
     aggregate, whose buffer then holds a bounded number of values; larger
     groups are ranked with the distributed range sort, which splits them over
@@ -149,18 +154,30 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("_n")
     )
     large = sizes.where(F.col("_n") > max_in_memory_group).drop("_n").collect()
+    extra = list(extra) + ([F.count(F.lit(1)).alias("n")] if with_count else [])
     if not large:
-        return _in_memory_quantiles(base, keys, specs)
+        return _in_memory_quantiles(base, keys, specs, extra)
     if not keys:
-        return distributed_quantiles(base, keys, specs, partitions)
+        return _with_extra(base, keys, distributed_quantiles(base, keys, specs, partitions), extra)
     large_keys = base.sparkSession.createDataFrame(large, sizes.drop("_n").schema)
     # At most rows / max_in_memory_group keys.
     small = base.join(F.broadcast(large_keys), keys, "left_anti")
     big = base.join(F.broadcast(large_keys), keys, "left_semi")
-    return _in_memory_quantiles(small, keys, specs).unionByName(distributed_quantiles(big, keys, specs, partitions))
+    ranked = _with_extra(big, keys, distributed_quantiles(big, keys, specs, partitions), extra)
+    return _in_memory_quantiles(small, keys, specs, extra).unionByName(ranked)
+
+
+def _with_extra(df: DataFrame, keys: Sequence[str], quantiles: DataFrame, extra: Sequence[Column]) -> DataFrame:
+    if not extra:
+        return quantiles
+    if not keys:
+        return df.agg(*extra).crossJoin(quantiles)
+    return df.groupBy(*keys).agg(*extra).join(quantiles, list(keys), "left")
 
 
-def _in_memory_quantiles(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, str, float]]) -> DataFrame:
+def _in_memory_quantiles(
+    df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, str, float]], extra: Sequence[Column] = ()
+) -> DataFrame:
     by_col: dict[str, list[tuple[str, float]]] = {}
     for name, c, q in specs:
         by_col.setdefault(c, []).append((name, float(q)))
@@ -168,13 +185,14 @@ def _in_memory_quantiles(df: DataFrame, keys: Sequence[str], specs: Sequence[tup
         F.percentile(F.col(c), F.array(*[F.lit(q) for _, q in wanted])).alias(f"_pq_{i}")
         for i, (c, wanted) in enumerate(by_col.items())
     ]
+    aggs = list(extra) + aggs
     grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    outs = []
+    outs = [e for e in grouped.columns if not e.startswith("_pq_") and e not in keys]
+    outs = [F.col(e) for e in outs]
     for i, (c, wanted) in enumerate(by_col.items()):
         for j, (name, _) in enumerate(wanted):
             outs.append(F.col(f"_pq_{i}")[j].alias(name))
-    names = [name for name, _, _ in specs]
-    return grouped.select(*keys, *outs).select(*keys, *names)
+    return grouped.select(*keys, *outs)
 
 
 def distributed_quantiles(

@@ -76,15 +76,10 @@ def unit_price_stats(
     base = sales
     for k in keys:
         base = base.where(F.col(k).isNotNull())
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *extra) if keys else base.agg(
-        F.count(F.lit(1)).alias("n"), *extra
-    )
     if not quantiles:
-        return counts
-    q = exact_quantiles(base, keys, quantiles)
-    if not keys:
-        return counts.crossJoin(q)
-    return counts.join(q, keys, "left")
+        agg = [F.count(F.lit(1)).alias("n"), *extra]
+        return base.groupBy(*keys).agg(*agg) if keys else base.agg(*agg)
+    return exact_quantiles(base, keys, quantiles, extra=extra, with_count=True)
 
 
 _DISTRICT_QUANTILES = (

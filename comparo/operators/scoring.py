@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from comparo.config import DEFAULTS, VerdictRules
 from comparo.functions.exprs import round_dp, round_int
 from comparo.operators import enrich
-from comparo.operators.market import band_benchmarks, district_benchmarks, listing_band
+from comparo.functions.ranks import exact_quantiles
+from comparo.operators.market import district_benchmarks, listing_band, sale_band
 
 SCORE_COLUMNS = (
     "batch_id",
@@ -51,20 +52,31 @@ def verdict(ask: Column, p25: Column, p75: Column, rules: VerdictRules = DEFAULT
     )
 
 
+def benchmark_levels(sales: DataFrame) -> DataFrame:
+    """District statistics (level ``*``) and band statistics in one pass:
+    each sale counts once for its district and once for its band."""
+    levels = sales.select(
+        "arr", "eur_per_m2", F.explode(F.array(F.lit("*"), sale_band())).alias("_level")
+    ).where(F.col("_level").isNotNull())
+    specs = [("median", "eur_per_m2", 0.5), ("p25", "eur_per_m2", 0.25), ("p75", "eur_per_m2", 0.75)]
+    return exact_quantiles(levels, ["arr", "_level"], specs, with_count=True)
+
+
 def attach_benchmarks(listings: DataFrame, sales: DataFrame) -> DataFrame:
     """Listings with unrounded district and band statistics attached. A
     listing in a district without sales, or a band without sales, keeps
     nulls."""
-    arr_stats = district_benchmarks(sales).select(
+    stats = benchmark_levels(sales)
+    arr_stats = stats.where(F.col("_level") == "*").select(
         "arr",
         F.col("n").alias("_arr_n"),
         F.col("median").alias("_arr_median"),
         F.col("p25").alias("_arr_p25"),
         F.col("p75").alias("_arr_p75"),
     )
-    band_stats = band_benchmarks(sales).select(
+    band_stats = stats.where(F.col("_level") != "*").select(
         "arr",
-        F.col("band").alias("_band"),
+        F.col("_level").alias("_band"),
         F.col("n").alias("_band_n"),
         F.col("median").alias("_band_median"),
         F.col("p25").alias("_band_p25"),

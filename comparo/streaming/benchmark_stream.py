@@ -38,7 +38,9 @@ class BenchmarkSink:
         touched = [r["arr"] for r in lines.select("arr").distinct().collect() if r["arr"] is not None]
         if not touched:
             return
-        landed = spark.read.parquet(self.landed_path).where(F.col("arr").isin(touched)).drop("arr")
+        # Partition values would otherwise be read back as numbers.
+        schema = lines.schema
+        landed = spark.read.schema(schema).parquet(self.landed_path).where(F.col("arr").isin(touched)).drop("arr")
         bench = district_benchmarks(clean_sales(landed, SCORING))
         (
             bench.write.mode("overwrite")
@@ -69,4 +71,5 @@ def start_benchmark_stream(
 
 
 def read_benchmarks(spark: SparkSession, benchmarks_path: str) -> DataFrame:
-    return spark.read.parquet(benchmarks_path).select("arr", "n", "median", "p25", "p75")
+    schema = "n long, median double, p25 double, p75 double, arr string"
+    return spark.read.schema(schema).parquet(benchmarks_path).select("arr", "n", "median", "p25", "p75")

@@ -111,7 +111,8 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - d * (1 - t)).otherwise(a + d * t)
 
 
-#: Largest group whose values one task may hold for an in-memory quantile.
+#: Largest group whose values one task may hold for an in-memory quantile;
+#: the session setting ``comparo.quantiles.maxInMemoryGroup`` overrides it.
 MAX_IN_MEMORY_GROUP = 1_000_000
 
 
@@ -120,7 +121,7 @@ def exact_quantiles(
     keys: Sequence[str],
     specs: Sequence[tuple[str, str, float]],
     partitions: int | None = None,
-    max_in_memory_group: int = MAX_IN_MEMORY_GROUP,
+    max_in_memory_group: int | None = None,
     extra: Sequence[Column] = (),
     with_count: bool = False,
 ) -> DataFrame:
@@ -136,6 +137,10 @@ def exact_quantiles(
     ``rows / max_in_memory_group`` keys. Null values are skipped per column;
     rows with a null key are dropped. Returns one row per group that has
     values, with one column per spec."""
+    if max_in_memory_group is None:
+        max_in_memory_group = int(
+            df.sparkSession.conf.get("comparo.quantiles.maxInMemoryGroup", str(MAX_IN_MEMORY_GROUP))
+        )
     keys = list(keys)
     columns: list[str] = []
     for _, c, _ in specs:

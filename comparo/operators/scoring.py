@@ -186,9 +186,16 @@ def export_columns(scored: DataFrame) -> DataFrame:
         enrich.url_kind(enrich.trimmed_url()).alias("url_kind"),
         enrich.renovation_tags().alias("renovation_tags"),
         *[c for c in SCORE_COLUMNS if c not in ("batch_id", "pos", "id")],
+        enrich.analysis_text().alias("expert_analysis"),
     )
 
 
+def listing_analysis_text(listings: DataFrame, sales: DataFrame) -> DataFrame:
+    """The Markdown explanation of every listing's valuation."""
+    s = scored_listings(listings, sales)
+    return s.select("batch_id", "pos", "id", "verdict", enrich.analysis_text().alias("expert_analysis"))
+
+
 def scored_manifest(listings: DataFrame, sales: DataFrame, as_of=None) -> DataFrame:
     """One row: run date, listing count and rounded benchmarks of every
     district with sales."""

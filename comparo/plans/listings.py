@@ -59,6 +59,10 @@ def scored_listing_documents(spark: SparkSession, root: str) -> DataFrame:
     return scoring.export_columns(scoring.scored_listings(read_listing_store(spark, root), scoring_sales(spark, root)))
 
 
+def listing_analysis_text(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.listing_analysis_text(read_listing_store(spark, root), scoring_sales(spark, root))
+
+
 def price_position(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """For each listing, the percent of its district's sales strictly below
     and strictly above its asking unit price.

@@ -117,3 +117,30 @@ def test_price_position_strict_counts(spark):
     assert got["z"]["n"] == 0 and got["z"]["pct_below"] is None
     assert got["q"]["pct_below"] is None and got["q"]["n"] == 4
     assert price_position(sales, lst).count() == 5
+
+
+def test_analysis_text(spark):
+    from comparo.operators.scoring import listing_analysis_text
+
+    lst = listings(
+        spark,
+        [
+            _ask(12500, condition="dated finishes", condition_signals=["a", "b", "c", "d", "e"], floor=3,
+                 notes="Visit on Saturday.", arr_name="Paris 3rd"),
+            {"id": "n", "arr": "75103", "arr_name": "Paris 3rd", "price_eur": 1_000_000.0, "needs_data": True},
+            {"id": "far", "arr": "75120", "arr_name": "Paris 20th", "price_eur": 1_000_000.0, "surface_m2": 100.0},
+        ],
+    )
+    got = {r["id"]: r["expert_analysis"] for r in listing_analysis_text(lst, _sales(spark)).collect()}
+    text = got["L12500-100.0"].split("\n\n")
+    assert text[0] == "**Ask: €1,250,000 for 100 m² = €12,500/m².**"
+    assert "(n=5)" in text[1] and "**ABOVE-BAND**" in text[1] and "IQR €10,000–€12,000/m²" in text[1]
+    assert text[2] == "Premium vs median: **+13.6%**."
+    assert text[3] == "**Photo signals:** a, b, c, d."
+    assert text[4].startswith("**⚠ Compounding concern:**")
+    assert text[5] == "**Strengths:** 3rd floor (above street noise)."
+    assert text[6].startswith("**Concerns:** photos show dated finishes")
+    assert text[7] == "**Notes:** Visit on Saturday."
+    needs = got["n"].split("\n\n")
+    assert len(needs) == 3 and "€11,000/m²" in needs[1] and "(n=6)" in needs[1]
+    assert "No comparable sales" in got["far"]

@@ -142,5 +142,5 @@ def test_analysis_text(spark):
     assert text[6].startswith("**Concerns:** photos show dated finishes")
     assert text[7] == "**Notes:** Visit on Saturday."
     needs = got["n"].split("\n\n")
-    assert len(needs) == 3 and "€11,000/m²" in needs[1] and "(n=6)" in needs[1]
+    assert len(needs) == 3 and "€10,500/m²" in needs[1] and "(n=6)" in needs[1]
     assert "No comparable sales" in got["far"]

@@ -109,3 +109,17 @@ def district_code_from_file(source_file: str | Column) -> Column:
 def year_from_file(source_file: str | Column) -> Column:
     year = F.regexp_extract(col(source_file), r"_([0-9]{4})\.csv$", 1)
     return F.when(year != "", year.cast("int"))
+
+
+def scalar_struct(one_row):
+    """A one-row DataFrame as a scalar struct column (a scalar subquery that
+    runs once), so its values can be used on every row without a join."""
+    return one_row.select(F.struct(*[F.col(c) for c in one_row.columns])).scalar()
+
+
+def beside(one_row_a, one_row_b):
+    """Two one-row DataFrames side by side as one row."""
+    s = scalar_struct(one_row_b)
+    return one_row_a.select("*", s.alias("_other")).select(
+        *[F.col(c) for c in one_row_a.columns], *[F.col("_other")[c].alias(c) for c in one_row_b.columns]
+    )

@@ -176,7 +176,9 @@ def _with_extra(df: DataFrame, keys: Sequence[str], quantiles: DataFrame, extra:
     if not extra:
         return quantiles
     if not keys:
-        return df.agg(*extra).crossJoin(quantiles)
+        from comparo.functions.exprs import beside
+
+        return beside(df.agg(*extra), quantiles)
     return df.groupBy(*keys).agg(*extra).join(quantiles, list(keys), "left")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comparo.config import DENSITY_POINTS, HISTOGRAM_BINS, HISTOGRAM_RANGE, WIDE_COMPS_BAND
+from comparo.functions.exprs import beside, scalar_struct
 from comparo.functions.ranks import exact_quantiles
 from comparo.operators.market import filter_surface_band, unit_price_stats
 
@@ -21,7 +22,7 @@ def pooled_range(sales: DataFrame, lo_q: float = HISTOGRAM_RANGE[0], hi_q: float
         F.max("eur_per_m2").alias("max_eur_m2"),
     )
     q = exact_quantiles(sales, [], [("p2", "eur_per_m2", lo_q), ("p99", "eur_per_m2", hi_q)])
-    return stats.crossJoin(q).select("n", "p2", "p99", "min_eur_m2", "max_eur_m2")
+    return beside(stats, q).select("n", "p2", "p99", "min_eur_m2", "max_eur_m2")
 
 
 def price_histogram(sales: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -34,8 +35,10 @@ def price_histogram(sales: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         F.col("p99").alias("hi"),
         F.when(F.col("p99") > F.col("p2"), F.lit(bins)).otherwise(F.lit(1)).alias("nb"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    # The range is a single row.
-    scoped = sales.select("arr", "eur_per_m2").crossJoin(F.broadcast(rng))
+    # The range is one row, read on every row as a scalar subquery.
+    r = scalar_struct(rng)
+    params = [r[c].alias(c) for c in ("lo", "hi", "nb", "w")]
+    scoped = sales.select("arr", "eur_per_m2", *params)
     x, lo, w, nb = F.col("eur_per_m2"), F.col("lo"), F.col("w"), F.col("nb")
     guess = F.least(F.greatest(F.floor((x - lo) / w).cast("int"), F.lit(0)), nb - 1)
     guess = F.when(nb == 1, F.lit(0)).otherwise(guess)
@@ -50,7 +53,7 @@ def price_histogram(sales: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
     grid = (
         sales.select("arr").distinct()
-        .crossJoin(F.broadcast(rng))
+        .select("arr", *params)
         .select("arr", "lo", "hi", "w", "nb", F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin"))
     )
     out = grid.join(binned, ["arr", "bin"], "left")

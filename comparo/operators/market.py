@@ -132,7 +132,8 @@ def bucket_summary(sales: DataFrame, districts: DataFrame) -> DataFrame:
         ("median_surface", "surface", 0.5),
     ]
     stats = unit_price_stats(scoped, ["arr", "surface_bucket"], specs, [F.avg("eur_per_m2").alias("mean")])
-    grid = codes.crossJoin(F.broadcast(bucket_dimension(sales.sparkSession)))
+    labels = F.array(*[F.lit(label) for label, _, _ in SURFACE_BUCKETS])
+    grid = codes.select("arr", F.explode(labels).alias("surface_bucket"))
     out = grid.join(stats, ["arr", "surface_bucket"], "left")
     return out.select(
         "arr", "surface_bucket", "n", "median", "mean", "p25", "p75", "median_price", "median_surface"
@@ -263,14 +264,13 @@ def subject_gap(properties: DataFrame, band_stats: DataFrame) -> DataFrame:
     """Percent gap between each property's asking unit price and every
     district's band median. ``band_stats`` has one row per configured
     district (``arr``, ``median``); it is folded into one array row, so each
-    property fans out over the districts without a join on the data."""
-    medians = band_stats.agg(
-        F.sort_array(F.collect_list(F.struct(F.col("arr"), F.col("median")))).alias("_d")
-    )
+    property fans out over the districts through a scalar subquery, without
+    a join on the data."""
+    medians = band_stats.select(F.sort_array(F.collect_list(F.struct(F.col("arr"), F.col("median")))))
     priced = properties.where(
         (F.col("price_eur") > 0) & (F.col("surface_m2") > 0)
     ).select("id", (F.col("price_eur") / F.col("surface_m2")).alias("ask"))
-    fanned = priced.crossJoin(F.broadcast(medians)).select("id", "ask", F.explode("_d").alias("_m"))
+    fanned = priced.select("id", "ask", F.explode(medians.scalar()).alias("_m"))
     return fanned.select(
         "id",
         F.col("_m.arr").alias("arr"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comparo.config import DEFAULTS, VerdictRules
-from comparo.functions.exprs import round_dp, round_int
+from comparo.functions.exprs import beside, round_dp, round_int
 from comparo.operators import enrich
 from comparo.functions.ranks import exact_quantiles
 from comparo.operators.market import district_benchmarks, listing_band, sale_band
@@ -212,4 +212,4 @@ def scored_manifest(listings: DataFrame, sales: DataFrame, as_of=None) -> DataFr
     stats_row = stats.agg(F.map_from_entries(F.collect_list(F.struct("arr", "s"))).alias("arr_stats"))
     count_row = listings.agg(F.count(F.lit(1)).alias("n_listings"))
     run_date = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    return count_row.crossJoin(stats_row).select(run_date.alias("as_of"), "n_listings", "arr_stats")
+    return beside(count_row, stats_row).select(run_date.alias("as_of"), "n_listings", "arr_stats")

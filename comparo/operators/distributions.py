@@ -37,8 +37,13 @@ def price_histogram(sales: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     # The range is one row, read on every row as a scalar subquery.
     r = scalar_struct(rng)
-    params = [r[c].alias(c) for c in ("lo", "hi", "nb", "w")]
-    scoped = sales.select("arr", "eur_per_m2", *params)
+
+    def with_range(df):
+        return df.select("*", r.alias("_r")).select(
+            *df.columns, *[F.col("_r")[c].alias(c) for c in ("lo", "hi", "nb", "w")]
+        )
+
+    scoped = with_range(sales.select("arr", "eur_per_m2"))
     x, lo, w, nb = F.col("eur_per_m2"), F.col("lo"), F.col("w"), F.col("nb")
     guess = F.least(F.greatest(F.floor((x - lo) / w).cast("int"), F.lit(0)), nb - 1)
     guess = F.when(nb == 1, F.lit(0)).otherwise(guess)
@@ -52,8 +57,7 @@ def price_histogram(sales: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     grid = (
-        sales.select("arr").distinct()
-        .select("arr", *params)
+        with_range(sales.select("arr").distinct())
         .select("arr", "lo", "hi", "w", "nb", F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin"))
     )
     out = grid.join(binned, ["arr", "bin"], "left")

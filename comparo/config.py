@@ -80,7 +80,7 @@ class ValidationRules:
     """Rules an incoming candidate listing must pass."""
 
     required: tuple[str, ...] = ("id", "price_eur", "surface_m2", "arr", "arr_name")
-    arr_pattern: str = r"^751[0-9]{2}$"
+    arr_pattern: str = r"^751[0-9]{2}\z"
     min_price: float = 50_000.0
     max_price: float = 50_000_000.0
     min_surface: float = 10.0
@@ -88,7 +88,7 @@ class ValidationRules:
 
 
 #: Configured district codes look like this.
-DISTRICT_CODE_PATTERN = r"^751[0-9]{2}$"
+DISTRICT_CODE_PATTERN = r"^751[0-9]{2}\z"
 
 #: Years the registry download folder is expected to cover.
 REGISTRY_YEARS = tuple(range(2019, 2027))

@@ -84,3 +84,24 @@ def test_export_keeps_nulls_and_accents(spark, scratch):
     man = [json.loads(line) for p in os.listdir(f"{scratch}/export/manifest") if p.endswith(".json")
            for line in open(f"{scratch}/export/manifest/{p}")]
     assert man[0]["arr_stats"]["75103"]["median"] == 10000 and man[0]["n_listings"] == 1
+
+
+def test_upload_folder_and_json_store(spark, scratch):
+    from comparo.operators.ingest import parse_candidate_files
+    from comparo.sources.listings import read_listings, read_upload_folder
+
+    os.makedirs(f"{scratch}/up")
+    # Upload bodies are made up for the test.
+    with open(f"{scratch}/up/batch_00007.json", "w") as f:
+        json.dump([{"id": "x-1", "arr": "75103"}, 5], f, indent=1)
+    with open(f"{scratch}/up/batch_00008.json", "w") as f:
+        f.write('{"id": "not-an-array"}')
+    up = read_upload_folder(spark, f"{scratch}/up")
+    rows = {r["file_name"]: r for r in up.collect()}
+    assert rows["batch_00007.json"]["batch_id"] == 7 and rows["batch_00007.json"]["received_at"] is not None
+    parsed = parse_candidate_files(up).collect()
+    assert sorted((r["pos"], r["kind"]) for r in parsed) == [(0, "object"), (1, "number")]
+    with open(f"{scratch}/store.json", "w", encoding="utf-8") as f:
+        json.dump([{"id": "a", "arr": "75103", "title": "Élégant", "features": ["cave"], "extra": 1}, {"id": "b"}], f)
+    store = read_listings(spark, f"{scratch}/store.json").collect()
+    assert [r["id"] for r in store] == ["a", "b"] and store[0]["title"] == "Élégant" and store[0]["features"] == ["cave"]

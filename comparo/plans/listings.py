@@ -42,6 +42,14 @@ def classify_links(spark: SparkSession, root: str) -> DataFrame:
     return enrich.classify_links(read_listing_store(spark, root))
 
 
+def renovation_tags(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.listing_renovation_tags(read_listing_store(spark, root))
+
+
+def resolved_links(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.resolved_links(read_listing_store(spark, root))
+
+
 def search_windows(spark: SparkSession, root: str) -> DataFrame:
     return enrich.search_windows(read_listing_store(spark, root))
 

@@ -74,3 +74,27 @@ def test_district_names(spark):
     got = [r["n"] for r in df.select(district_name("arr").alias("n")).collect()]
     assert got == ["Paris 1st", "Paris 2nd", "Paris 3rd", "Paris 4th", "Paris 9th", "Paris 10th", "Paris 11th",
                    "Paris 12th", "Paris 13th", "Paris 16th", "Paris 20th", "Paris 21st"]
+
+
+def test_listing_renovation_tags_keeps_every_row(spark):
+    lst = listings(spark, [{"id": "a", "condition": "à rénover"}, {"id": "a", "notes": None}, {"id": "b", "features": []}])
+    got = [(r["pos"], r["id"], r["renovation_tags"]) for r in enrich.listing_renovation_tags(lst).orderBy("pos").collect()]
+    assert got == [(0, "a", ["needs-work"]), (1, "a", ["unknown"]), (2, "b", ["unknown"])]
+
+
+def test_resolved_links_only_for_search_urls(spark):
+    lst = listings(
+        spark,
+        [
+            {"id": "a", "url": " https://www.example.test/annonce-9.htm", "arr": "75103", "price_eur": 9e5, "surface_m2": 80.0},
+            {"id": "b", "url": "  https://ap.immo/p/x ", "arr": "75103", "price_eur": None, "surface_m2": 80.0},
+            {"id": "c", "url": None, "source": "SeLoger", "arr": "75103", "price_eur": 1_000_000.0, "surface_m2": 100.0,
+             "pieces": 4},
+        ],
+    )
+    got = {r["id"]: r for r in enrich.resolved_links(lst).collect()}
+    assert set(got) == {"b", "c"}
+    assert got["b"]["resolved_url"] == "https://ap.immo/p/x"
+    assert got["c"]["url_trimmed"] == ""
+    assert got["c"]["resolved_url"].startswith("https://www.seloger.com/list.htm")
+    assert "price=980000%2F1020000" in got["c"]["resolved_url"] and "surface=95%2F105" in got["c"]["resolved_url"]

@@ -55,16 +55,38 @@ def present_number(c: str | Column) -> Column:
     return c.isNotNull() & (c != 0)
 
 
+def _quoted(word: str) -> str:
+    """A regular expression that matches ``word`` literally."""
+    return "\\Q" + word.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def contains_any(text: Column, words: Iterable[str]) -> Column:
-    """True when ``text`` contains any of ``words``; false for null text."""
+    """True when ``text`` contains any of ``words``; false for null text.
+
+    One regular expression of quoted alternatives scans the text once per
+    call, so a long lexicon does not repeat the text expression per word.
+    """
     words = list(words)
     if not words:
         return F.lit(False)
-    cond = None
-    for w in words:
-        term = F.coalesce(text.contains(F.lit(w)), F.lit(False))
-        cond = term if cond is None else (cond | term)
-    return cond
+    return F.coalesce(text.rlike("|".join(_quoted(w) for w in words)), F.lit(False))
+
+
+def labels_where(*pairs: tuple[Column, Column | str]) -> Column:
+    """The labels whose condition holds, in the given order; empty when none
+    does. A null condition or a null label adds nothing.
+
+    Built as a ``concat`` of conditional one-element arrays rather than an
+    array filter, so the expression stays inside generated code.
+    """
+    empty = F.array().cast("array<string>")
+    parts = []
+    for cond, label in pairs:
+        if isinstance(label, str):
+            parts.append(F.when(cond, F.array(F.lit(label))).otherwise(empty))
+        else:
+            parts.append(F.when(cond & label.isNotNull(), F.array(label)).otherwise(empty))
+    return F.concat(*parts) if parts else empty
 
 
 def lower_text(c: str | Column) -> Column:

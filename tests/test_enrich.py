@@ -98,3 +98,19 @@ def test_resolved_links_only_for_search_urls(spark):
     assert got["c"]["url_trimmed"] == ""
     assert got["c"]["resolved_url"].startswith("https://www.seloger.com/list.htm")
     assert "price=980000%2F1020000" in got["c"]["resolved_url"] and "surface=95%2F105" in got["c"]["resolved_url"]
+
+
+def test_contains_any_matches_words_literally(spark):
+    from comparo.functions.exprs import contains_any, labels_where
+
+    words = ["a.b", "(x", "c\\Ed", "é+"]
+    texts = ["xa.by", "axb", "((x", "c\\Ed", "cEd", "éé+", None, ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: (r["hit"], r["labels"]) for r in df.select(
+        "i",
+        contains_any(F.col("t"), words).alias("hit"),
+        labels_where((F.col("t").contains("x"), "has-x"), (F.col("t") == "", "empty"), (F.lit(None).cast("boolean"), "never")).alias("labels"),
+    ).collect()}
+    want = {i: any(w in (t or "") for w in words) for i, t in enumerate(texts)}
+    assert {i: h for i, (h, _) in got.items()} == want
+    assert got[0][1] == ["has-x"] and got[5][1] == [] and got[6][1] == [] and got[7][1] == ["empty"]

@@ -76,7 +76,11 @@ def collapse_lots(lots: DataFrame, profile: CleaningProfile = SCORING, resale_on
     lines = parse_sale_dates(lines)
     other_type = F.col("type_local").isNotNull() & (F.col("type_local") != profile.apartment_type)
     usable = F.coalesce(resale & _usable(profile), F.lit(False))
-    sales = lines.groupBy("arr", "id_mutation").agg(
+    # Partition the lines on the sale key before grouping: the aggregate then
+    # needs no exchange of its own, and its sort runs once, on the reduce
+    # side, instead of also sorting every scan task's lines for a partial
+    # aggregate that would only fold the few lots of each sale.
+    sales = lines.repartition("arr", "id_mutation").groupBy("arr", "id_mutation").agg(
         F.bool_or(resale).alias("has_resale"),
         F.bool_or(resale & other_type).alias("mixed"),
         F.count_if(usable).alias("n_rows"),

@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comparo.config import DENSITY_POINTS, HISTOGRAM_BINS, HISTOGRAM_RANGE, WIDE_COMPS_BAND
-from comparo.functions.exprs import beside, scalar_struct
+from comparo.functions.exprs import scalar_struct
 from comparo.functions.ranks import exact_quantiles
 from comparo.operators.market import filter_surface_band, unit_price_stats
 
 
 def pooled_range(sales: DataFrame, lo_q: float = HISTOGRAM_RANGE[0], hi_q: float = HISTOGRAM_RANGE[1]) -> DataFrame:
     """One row: count, pooled p2 and p99, minimum and maximum unit price."""
-    stats = sales.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("eur_per_m2").alias("min_eur_m2"),
-        F.max("eur_per_m2").alias("max_eur_m2"),
+    q = exact_quantiles(
+        sales,
+        [],
+        [("p2", "eur_per_m2", lo_q), ("p99", "eur_per_m2", hi_q)],
+        extra=[F.min("eur_per_m2").alias("min_eur_m2"), F.max("eur_per_m2").alias("max_eur_m2")],
+        with_count=True,
     )
-    q = exact_quantiles(sales, [], [("p2", "eur_per_m2", lo_q), ("p99", "eur_per_m2", hi_q)])
-    return beside(stats, q).select("n", "p2", "p99", "min_eur_m2", "max_eur_m2")
+    return q.select("n", "p2", "p99", "min_eur_m2", "max_eur_m2")
 
 
 def price_histogram(sales: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -50,25 +51,25 @@ def price_histogram(sales: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     # Correct the guess against the exact bin edges lo + b*w.
     down = F.when((guess > 0) & (x < lo + guess * w), guess - 1).otherwise(guess)
     fixed = F.when((down < nb - 1) & (x >= lo + (down + 1) * w), down + 1).otherwise(down)
-    binned = (
-        scoped.where((x >= lo) & (x <= F.col("hi")))
-        .select("arr", (fixed + 1).alias("bin"))
-        .groupBy("arr", "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+    # One aggregate per district with one conditional count per bin: a single
+    # pass over the sales, no join, and every district with sales gets every
+    # bin (zero counts included) even when all its sales fall outside.
+    in_range = (x >= lo) & (x <= F.col("hi"))
+    binned = scoped.select("arr", F.when(in_range, fixed + 1).alias("_bin"))
+    counts = binned.groupBy("arr").agg(*[F.count_if(F.col("_bin") == i).alias(f"_c{i}") for i in range(1, bins + 1)])
+    cells = with_range(counts).select(
+        "arr", "lo", "w", "nb",
+        F.posexplode(F.slice(F.array(*[F.col(f"_c{i}") for i in range(1, bins + 1)]), 1, F.col("nb"))).alias("_pos", "n"),
     )
-    grid = (
-        with_range(sales.select("arr").distinct())
-        .select("arr", "lo", "hi", "w", "nb", F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin"))
-    )
-    out = grid.join(binned, ["arr", "bin"], "left")
-    bin_lo = F.when(F.col("nb") == 1, F.col("lo")).otherwise(F.col("lo") + (F.col("bin") - 1) * F.col("w"))
-    bin_hi = F.when(F.col("nb") == 1, F.col("lo")).otherwise(F.col("lo") + F.col("bin") * F.col("w"))
-    return out.select(
+    b = F.col("_pos") + 1
+    bin_lo = F.when(F.col("nb") == 1, F.col("lo")).otherwise(F.col("lo") + (b - 1) * F.col("w"))
+    bin_hi = F.when(F.col("nb") == 1, F.col("lo")).otherwise(F.col("lo") + b * F.col("w"))
+    return cells.select(
         "arr",
-        F.col("bin").cast("int").alias("bin"),
+        b.cast("int").alias("bin"),
         bin_lo.alias("bin_lo"),
         bin_hi.alias("bin_hi"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.col("n").cast("long").alias("n"),
     )
 
 

@@ -150,11 +150,10 @@ def exact_quantiles(
     for k in keys:
         base = base.where(F.col(k).isNotNull())
     values = [F.col(c).cast("double") for c in columns]
-    base = base.select(
-        *keys, *[F.when(~F.isnan(v), v).alias(c) for v, c in zip(values, columns)]
-    ).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # The projected values are read twice (group sizes, then quantiles), so
+    # they are materialized once: a checkpoint in the cluster's checkpoint
+    # folder when one is set, which a lost executor does not undo.
+    base = materialize(base.select(*keys, *[F.when(~F.isnan(v), v).alias(c) for v, c in zip(values, columns)]))
     sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else base.agg(
         F.count(F.lit(1)).alias("_n")
     )

@@ -188,15 +188,15 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: bytes, id_column: st
     all_parts = math.log(tokens + 2)
     whole = {w: math.log(n) - all_parts for w, n in held.items()}
     rest, end = math.log(words - sum(held.values()) + 1) - all_parts, math.log(documents + 1) - all_parts
-    shared = docs.sparkSession.sparkContext.broadcast((pieces, held, whole))
+    # A broadcast value stays in the worker, and so do the words that the lattice has seen.
+    shared = docs.sparkSession.sparkContext.broadcast((Lattice(pieces, whole, rest), held))
 
     names = ["row", "doc_id", "n_tokens", "known", "gain", "score", "words", "times"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
     schema = pa.schema(list(zip(names, types)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, held, whole = shared.value
-        lattice, row = Lattice(pieces, whole, rest), TaskContext.get().partitionId() << 40
+        (lattice, held), row = shared.value, TaskContext.get().partitionId() << 40
         for b in batches:
             rows = []
             for doc_id, text in zip(b.column("doc_id").to_pylist(), utf8(b.column("text"))):

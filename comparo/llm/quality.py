@@ -30,13 +30,17 @@ _RUNS = re.compile(rb"(.)\1+", re.DOTALL)
 
 
 class _Codes(BoundedCache):
-    """Hash of a word in lower case, and that of its shape."""
+    """Hash of a word in lower case, and that of its shape. The worker process
+    keeps one, whatever its tasks."""
 
     def __missing__(self, word: bytes) -> int:
         shape = _RUNS.sub(rb"\1", word.translate(_KINDS))[:8]
         return self.put(word, crc32(word.lower()) << 32 | crc32(shape))
 
 
+_codes = _Codes()
+
+
 def _grams(codes: np.ndarray, n: int, seed: int) -> np.ndarray:
     out = np.full(max(0, len(codes) - n + 1), seed, np.uint64)
     for i in range(n):
@@ -45,21 +49,16 @@ def _grams(codes: np.ndarray, n: int, seed: int) -> np.ndarray:
     return out % np.uint64(BUCKETS)
 
 
-class Features:
-    """Turns texts into sorted bucket numbers and values of unit length."""
-
-    def __init__(self) -> None:
-        self.codes = _Codes()
-
-    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        words = text.split()
-        both = np.fromiter(map(self.codes.__getitem__, words), np.uint64, len(words))
-        word, shape = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
-        shape[1:][word[1:] == word[:-1]] = 1  # a repeated word is a shape of its own
-        grams = [_grams(word, 1, 1), _grams(word, 2, 2), *(_grams(shape, n, 2 + n) for n in (1, 2, 3))]
-        buckets, counts = np.unique(np.concatenate(grams), return_counts=True)
-        values = 1 + np.log(counts)
-        return buckets.astype(np.int32), (values / max(1.0, np.sqrt(values @ values))).astype(np.float32)
+def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted bucket numbers of a text, and their values, of unit length."""
+    words = text.split()
+    both = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
+    word, shape = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
+    shape[1:][word[1:] == word[:-1]] = 1  # a repeated word is a shape of its own
+    grams = [_grams(word, 1, 1), _grams(word, 2, 2), *(_grams(shape, n, 2 + n) for n in (1, 2, 3))]
+    buckets, counts = np.unique(np.concatenate(grams), return_counts=True)
+    values = 1 + np.log(counts)
+    return buckets.astype(np.int32), (values / max(1.0, np.sqrt(values @ values))).astype(np.float32)
 
 
 class FtrlRegression:
@@ -96,10 +95,9 @@ def fit(
 
     found = pa.schema([("order", pa.int64()), ("label", pa.int64()), ("buckets", pa.binary()), ("values", pa.binary())])
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = Features()
+    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            pairs = [of(t) for t in utf8(b.column("text"))]
+            pairs = [features(t) for t in utf8(b.column("text"))]
             yield arrow_rows(found, [b.column("_id"), b.column("_label").cast(pa.int64()), [p[0].tobytes() for p in pairs], [p[1].tobytes() for p in pairs]])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +112,7 @@ def fit(
                 model.update(*example)
         yield pa.RecordBatch.from_arrays([pa.array([model.weights().astype(np.float32).tobytes()])], ["weights"])
 
-    featured = texts.mapInArrow(features, "order long, label long, buckets binary, values binary")
+    featured = texts.mapInArrow(featurise, "order long, label long, buckets binary, values binary")
     # The updates follow one another, so the bounded sample goes to one task.
     fitted = featured.repartition(1).sortWithinPartitions(F.xxhash64("order", F.lit(1)), "label").mapInArrow(train, "weights binary").first()
     return np.frombuffer(fitted[0], np.float32) if fitted else np.zeros(BUCKETS + 1, np.float32)
@@ -125,9 +123,9 @@ def quality_score(text: Column, weights: np.ndarray) -> Column:
     an empty text gets the score of the intercept alone."""
 
     def score(texts: pa.Array) -> pa.Array:
-        of, out = Features(), []
+        out = []
         for t in utf8(texts):
-            buckets, values = of(t)
+            buckets, values = features(t)
             out.append(1 / (1 + np.exp(-float(weights[buckets] @ values + weights[-1]))))
         return pa.array(out, pa.float64())
 

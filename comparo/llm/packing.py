@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comparo.functions.staging import stage
-from comparo.llm.text import Encoder, arrow_rows, utf8
+from comparo.llm.text import arrow_rows, encoder, utf8
 
 SEQUENCE_TOKENS = 4096
 
@@ -91,12 +91,12 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, id_
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("task", pa.int64()), ("rank", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, task = Encoder(tokenizer_json), np.array([end_id], "<u4"), TaskContext.get().partitionId()
+        encode, end, task = encoder(tokenizer_json).ids, np.array([end_id], "<u4"), TaskContext.get().partitionId()
         ranks: dict[int, int] = defaultdict(int)
         for b in batches:
             rows = []
             for doc_id, text in zip(b.column("doc_id").to_pylist(), utf8(b.column("text"))):
-                ids = np.concatenate((encoder.ids(text), end))
+                ids = np.concatenate((encode(text), end))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids), task, ranks[len(piece)]))

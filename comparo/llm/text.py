@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,12 @@ class Encoder(BoundedCache):
         return np.frombuffer(b"".join(map(self.__getitem__, chunks)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """The worker process's encoder, which remembers chunks from task to task."""
+    return Encoder(tokenizer_json)
+
+
 def arrow_rows(schema: pa.Schema, columns: Iterable[Iterable]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema

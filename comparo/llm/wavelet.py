@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from comparo.functions.staging import spread, stage
 from comparo.llm.storage import open_file, write_file
-from comparo.llm.text import Encoder, arrow_rows, utf8
+from comparo.llm.text import arrow_rows, encoder, utf8
 
 MAGIC = b"WAVELET1"
 #: Tokens after which a task closes a shard and starts the next.
@@ -165,7 +165,7 @@ def write_shards(
     schema = pa.schema([("task", pa.int64()), ("part", pa.int64()), ("path", pa.string()), ("tokens", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, task = Encoder(tokenizer_json), np.array([end_id], "<u4"), TaskContext.get().partitionId()
+        encode, end, task = encoder(tokenizer_json).ids, np.array([end_id], "<u4"), TaskContext.get().partitionId()
         doc_ids, arrays, tokens, part = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
@@ -174,7 +174,7 @@ def write_shards(
 
         for b in batches:
             for doc_id, text in zip(b.column("doc_id").to_pylist(), utf8(b.column("text"))):
-                ids = np.concatenate((encoder.ids(text), end))
+                ids = np.concatenate((encode(text), end))
                 doc_ids.append(doc_id)
                 arrays.append(ids)
                 tokens += len(ids)

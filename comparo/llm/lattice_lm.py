@@ -14,14 +14,15 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comparo.functions.staging import spread, stage
-from comparo.llm.text import BoundedCache, arrow_rows, spaced_words, utf8
+from comparo.functions.staging import stage
+from comparo.llm.text import arrow_rows, spaced_words, utf8
 
 #: Words with the highest counts that every task may hold, and their length.
 #: The counts of all other words are joined.
@@ -35,14 +36,17 @@ _FLUSH_WORDS = 400_000
 _START = "▁"  # marks the start of a word in the vocabulary
 
 
-class Lattice(BoundedCache):
-    """Natural log probability of words, over all their segmentations."""
+class Lattice:
+    """Natural log probability of words, over all their segmentations. A word
+    goes on from the prefix that it shares with the one before, so sorted words
+    take much less time."""
 
     def __init__(self, pieces: Mapping[str, float], whole: Mapping[bytes, float] | None = None, rest: float = 0.0):
         """``whole`` has the log probabilities of words that are pieces of
         their own, ``rest`` that of a word being made of ``pieces``."""
         self.pieces, self.whole, self.rest = pieces, whole or {}, rest
         self.longest = max(map(len, pieces), default=1)
+        self.last: tuple[str, list[float], list[list[tuple[int, float, str]]]] = ("", [0.0], [[]])
 
     def _ways(self, text: str, end: int) -> list[tuple[int, float, str]]:
         """Where the last piece of ``text[:end]`` can start, with its log
@@ -55,21 +59,24 @@ class Lattice(BoundedCache):
 
     def forward(self, text: str) -> tuple[list[float], list[list[tuple[int, float, str]]]]:
         """Log probability of every prefix, and the pieces that can end it."""
-        total, edges = [0.0], [[]]
-        for end in range(1, len(text) + 1):
+        last, total, edges = self.last
+        same = len(commonprefix((text, last)))
+        total, edges = total[: same + 1], edges[: same + 1]
+        for end in range(same + 1, len(text) + 1):
             ways = self._ways(text, end)
             sums = [total[s] + p for s, p, _ in ways]
             top = max(sums)
             total.append(top + math.log(sum([math.exp(x - top) for x in sums])) if len(sums) > 1 else top)
             edges.append(ways)
+        self.last = text, total, edges
         return total, edges
 
-    def __missing__(self, word: bytes) -> float:
+    def __getitem__(self, word: bytes) -> float:
         total = self.rest + self.forward(_START + word.decode("utf-8", "replace"))[0][-1]
         whole = self.whole.get(word)
         if whole is not None:
             total = max(total, whole) + math.log1p(math.exp(-abs(total - whole)))
-        return self.put(word, total)
+        return total
 
     def expect(self, word: bytes, seen: dict[str, float]) -> None:
         """Add to ``seen`` how often each piece is expected in the word."""
@@ -84,27 +91,47 @@ class Lattice(BoundedCache):
                     seen[piece] += part
 
 
-def word_counts(docs: DataFrame, text_column: str) -> DataFrame:
-    """``(word, n)`` over all texts; each task adds up its own words first."""
+def word_counts(docs: DataFrame, text_column: str, learn: Column) -> DataFrame:
+    """``(word, n)`` for the words of all texts, with how often they are in
+    those to ``learn`` from; each task adds up its own words first."""
     schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        taught, others = Counter(), Counter()
 
         def rows() -> Iterator[pa.RecordBatch]:
-            words, numbers = list(counts), list(counts.values())
+            words = [*taught, *(w for w in others if w not in taught)]
             for i in range(0, len(words), 50_000):
-                yield arrow_rows(schema, [words[i : i + 50_000], numbers[i : i + 50_000]])
+                part = words[i : i + 50_000]
+                yield arrow_rows(schema, [part, [taught[w] for w in part]])
 
         for b in batches:
-            for text in utf8(b.column("text")):
-                counts.update(spaced_words(text))
-                if len(counts) > _FLUSH_WORDS:
+            for text, learned in zip(utf8(b.column("text")), b.column("learn").to_pylist()):
+                (taught if learned else others).update(spaced_words(text))
+                if len(taught) + len(others) > _FLUSH_WORDS:
                     yield from rows()
-                    counts = Counter()
+                    taught, others = Counter(), Counter()
         yield from rows()
 
-    return docs.select(F.col(text_column).alias("text")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = docs.select(F.col(text_column).alias("text"), learn.alias("learn"))
+    return rows.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def sorted_words(words: DataFrame) -> DataFrame:
+    """Neighbouring words in one task, in order."""
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return words.repartitionByRange(tasks, "word").sortWithinPartitions("word")
+
+
+def word_scores(words: DataFrame, lattice: Lattice) -> DataFrame:
+    """``(word, n, score)``: the words with their natural log probability."""
+    schema = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("score", pa.float64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield arrow_rows(schema, [b.column("word"), b.column("n"), [lattice[w] for w in b.column("word").to_pylist()]])
+
+    return sorted_words(words.select("word", "n")).mapInArrow(run, "word binary, n long, score double")
 
 
 def _vocabulary_prior(vocabulary: bytes) -> dict[str, float]:
@@ -134,7 +161,7 @@ def expected_pieces(words: DataFrame, pieces: Mapping[str, float]) -> dict[str,
                 lattice.expect(word, seen)
         yield arrow_rows(schema, [list(seen), list(seen.values())])
 
-    found = spread(words.select("word")).mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()
+    found = sorted_words(words.select("word")).mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()
     return {p: n for p, n in found if p}
 
 
@@ -176,54 +203,63 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: bytes, id_column: st
     the subword model. A null or empty text is its end alone. With nothing to
     learn from, the vocabulary's own scores decide.
     """
-    taught = docs.where(F.coalesce(learn, F.lit(False)))
-    counts = stage(word_counts(taught, text_column), "word-counts")
-    documents = taught.count()
+    learn = F.coalesce(learn, F.lit(False))
+    listed = stage(word_counts(docs, text_column, learn), "word-counts")
+    counts, documents = listed.where("n > 0"), docs.where(learn).count()
     words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = words + documents, kinds + (documents > 0)
     often = _met_often(counts)
     pieces = fit_pieces(counts, often, vocabulary)
     held = {bytes(w): n for w, n in often.select("word", "n").collect()}
     # One more of the end and of a rare word, so that neither is impossible.
-    all_parts = math.log(tokens + 2)
-    whole = {w: math.log(n) - all_parts for w, n in held.items()}
-    rest, end = math.log(words - sum(held.values()) + 1) - all_parts, math.log(documents + 1) - all_parts
-    # A broadcast value stays in the worker, and so do the words that the lattice has seen.
-    shared = docs.sparkSession.sparkContext.broadcast((Lattice(pieces, whole, rest), held))
-
+    parts = math.log(tokens + 2)
+    rest, end = math.log(words - sum(held.values()) + 1) - parts, math.log(documents + 1) - parts
+    lattice = Lattice(pieces, {w: math.log(n) - parts for w, n in held.items()}, rest)
+    scored = stage(word_scores(listed, lattice), "word-scores")
+
+    # Words met often are added up where the text is read, the others are joined.
+    least = min(held.values(), default=0)
+    near = scored.where(F.col("n") >= least).where(F.octet_length("word") <= HELD_BYTES) if held else scored.limit(0)
+    shared = docs.sparkSession.sparkContext.broadcast({bytes(w): (math.log10(n + 1), s) for w, n, s in near.collect()})
     names = ["row", "doc_id", "n_tokens", "known", "gain", "score", "words", "times"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
     schema = pa.schema(list(zip(names, types)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (lattice, held), row = shared.value, TaskContext.get().partitionId() << 40
+        held, row = shared.value, TaskContext.get().partitionId() << 40
         for b in batches:
             rows = []
             for doc_id, text in zip(b.column("doc_id").to_pylist(), utf8(b.column("text"))):
                 own = Counter(spaced_words(text))
                 known, gain, score, others = int(documents > 0), math.log10(documents + 1), end, []
                 for word, times in own.items():
-                    score += times * lattice[word]
-                    if n := held.get(word):
+                    if found := held.get(word):
                         known += times
-                        gain += times * math.log10(n + 1)
+                        gain += times * found[0]
+                        score += times * found[1]
                     else:
                         others.append(word)
-                rows.append((row, doc_id, own.total() + 1, known, gain, score / math.log(10), others, [own[w] for w in others]))
+                rows.append((row, doc_id, own.total() + 1, known, gain, score, others, [own[w] for w in others]))
                 row += 1
             yield arrow_rows(schema, zip(*rows) if rows else [[]] * len(names))
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     first = stage(rows.mapInArrow(run, "row long, doc_id long, n_tokens long, known long, gain double, score double, words array<binary>, times array<long>"), "held-words")
     others = first.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-    # A word without a count adds nothing here: it has log10(0 + 1).
-    joined = others.join(counts, "word").groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_gain"))
-    zero = F.lit(0)
+    joined = others.join(scored, "word").groupBy("row").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
+        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_gain"),
+        F.sum(F.col("times") * F.col("score")).alias("more_score"),
+    )
+
+    def whole(part: str) -> Column:
+        return F.col(part) + F.coalesce(f"more_{part}", F.lit(0))
+
     return first.drop("words", "times").join(joined, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.coalesce("more", zero)).alias("n_known"),
+        whole("known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("gain") + F.coalesce("more_gain", zero) - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
-        "score",
+        (whole("gain") - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
+        (whole("score") / math.log(10)).alias("score"),
     )

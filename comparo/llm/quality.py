@@ -33,9 +33,9 @@ class _Codes(BoundedCache):
     """Hash of a word in lower case, and that of its shape. The worker process
     keeps one, whatever its tasks."""
 
-    def __missing__(self, word: bytes) -> int:
+    def compute(self, word: bytes) -> int:
         shape = _RUNS.sub(rb"\1", word.translate(_KINDS))[:8]
-        return self.put(word, crc32(word.lower()) << 32 | crc32(shape))
+        return crc32(word.lower()) << 32 | crc32(shape)
 
 
 _codes = _Codes()

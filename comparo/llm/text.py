@@ -31,13 +31,24 @@ def plain_words(text: bytes) -> list[bytes]:
 
 
 class BoundedCache(dict):
-    """A dictionary that starts afresh when it is full, so that a task which
-    meets ever new words keeps to its memory."""
+    """Computed values by key. When ``limit`` is reached the values become the
+    old ones, of which those still in use return: a task that meets ever new
+    words keeps to its memory, and frequent words stay."""
 
-    limit = 300_000
+    limit = 250_000
 
-    def put(self, key, value):
+    def __init__(self) -> None:
+        self.old: dict = {}
+
+    def compute(self, key):
+        raise NotImplementedError
+
+    def __missing__(self, key):
+        value = self.old.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.limit:
+            self.old = dict(self)
             self.clear()
         self[key] = value
         return value
@@ -49,6 +60,18 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
+class _Words(BoundedCache):
+    """Token ids of lower-case words and runs of marks."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def compute(self, word: str) -> bytes:
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_ALPHABET)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
+
+
 class Encoder(BoundedCache):
     """Token ids of whole texts from a ``tokenizers`` JSON file whose model
     never joins characters across a space.
@@ -60,30 +83,22 @@ class Encoder(BoundedCache):
     times faster than the full call. The result is the same either way.
     """
 
-    _simple = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    _letters = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]+")
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words = BoundedCache()
+        self.words = _Words(self.tokenizer.model)
         self.words_alone = all(s in tokenizer_json for s in ('"Lowercase"', '"</w>"', r"[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"))
 
-    def __missing__(self, chunk: str) -> bytes:
-        simple = self.words_alone and self._simple.fullmatch(chunk)
-        if simple:
-            word, marks = simple.groups()
-            ids = self._word(word.lower()) + (self._word(marks) if marks else b"")
-        else:
-            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        return self.put(chunk, ids)
-
-    def _word(self, word: str) -> bytes:
-        known = self.words.get(word)
-        if known is None:
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_ALPHABET)
-            known = self.words.put(word, np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes())
-        return known
+    def compute(self, chunk: str) -> bytes:
+        word = chunk.rstrip(".,;:!?")
+        if self.words_alone and (word.isalpha() if word.isascii() else self._letters.fullmatch(word)):
+            ids = self.words[word.lower()]
+            return ids if len(word) == len(chunk) else ids + self.words[chunk[len(word) :]]
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def ids(self, text: bytes) -> np.ndarray:
         """Ids of one text as little-endian unsigned 32-bit integers."""

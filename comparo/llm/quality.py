@@ -33,6 +33,8 @@ class _Codes(BoundedCache):
     """Hash of a word in lower case, and that of its shape. The worker process
     keeps one, whatever its tasks."""
 
+    limit = 50_000
+
     def compute(self, word: bytes) -> int:
         shape = _RUNS.sub(rb"\1", word.translate(_KINDS))[:8]
         return crc32(word.lower()) << 32 | crc32(shape)

@@ -35,7 +35,7 @@ class BoundedCache(dict):
     old ones, of which those still in use return: a task that meets ever new
     words keeps to its memory, and frequent words stay."""
 
-    limit = 250_000
+    limit = 150_000
 
     def __init__(self) -> None:
         self.old: dict = {}

@@ -32,6 +32,8 @@ HELD_BYTES = 64
 PRIOR_PIECES = 1_000.0
 #: Fitting steps over the words met often, before the one over all words.
 EARLY_STEPS = 3
+#: Tasks of such a step; the words met often are bounded, so their number is fixed.
+EARLY_TASKS = 16
 _FLUSH_WORDS = 400_000
 _START = "▁"  # marks the start of a word in the vocabulary
 
@@ -161,7 +163,7 @@ def expected_pieces(words: DataFrame, pieces: Mapping[str, float]) -> dict[str,
                 lattice.expect(word, seen)
         yield arrow_rows(schema, [list(seen), list(seen.values())])
 
-    found = sorted_words(words.select("word")).mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()
+    found = words.select("word").mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()
     return {p: n for p, n in found if p}
 
 
@@ -173,7 +175,8 @@ def fit_pieces(counts: DataFrame, often: DataFrame, vocabulary: bytes) -> dict[s
     once, since the pieces are there for words that are rare or new."""
     prior = _vocabulary_prior(vocabulary)
     pieces = {p: math.log(w) for p, w in prior.items()}
-    for words in (*[often] * EARLY_STEPS, counts):
+    often = often.repartition(EARLY_TASKS).sortWithinPartitions("word")
+    for words in (*[often] * EARLY_STEPS, sorted_words(counts)):
         seen = expected_pieces(words, pieces)
         weights = {p: seen.get(p, 0.0) + PRIOR_PIECES * w for p, w in prior.items()}
         total = sum(weights.values())

@@ -16,7 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
+
+from comparo.functions.exprs import beside
+from comparo.functions.staging import stage
 
 _PID = "_rk_pid"
 _MID = "_rk_mid"
@@ -32,28 +34,6 @@ def _sort_key(c: str | Column) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
 
 
-def checkpoint_dir(spark) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Fix a DataFrame's rows and partitioning so that several consumers see
-    the same rows in the same partitions: a reliable checkpoint in the
-    cluster's checkpoint folder when one is configured (this also cuts the
-    lineage, so a lost executor does not force a re-plan), else a persisted
-    copy of the one physical plan."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _tagged(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], partitions: int | None):
     """Range-partition and sort, then number rows within each task.
 
@@ -67,7 +47,7 @@ def _tagged(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], p
         F.spark_partition_id().alias(_PID),
         F.monotonically_increasing_id().alias(_MID),
     )
-    return materialize(tagged)
+    return stage(tagged, "ranked")
 
 
 def _blocks(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,187 +91,69 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - d * (1 - t)).otherwise(a + d * t)
 
 
-#: Largest group whose values one task may hold for an in-memory quantile;
-#: the session setting ``comparo.quantiles.maxInMemoryGroup`` overrides it.
-MAX_IN_MEMORY_GROUP = 1_000_000
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     specs: Sequence[tuple[str, str, float]],
     partitions: int | None = None,
-    max_in_memory_group: int | None = None,
     extra: Sequence[Column] = (),
     with_count: bool = False,
 ) -> DataFrame:
-    """Exact quantiles with linear interpolation, per group.
-
-    ``extra`` aggregates (over the spec columns) and, with ``with_count``, a
-    row count ``n`` are computed in the same pass.
-
-    Groups of at most ``max_in_memory_group`` rows use Spark's ``percentile``
-    aggregate, whose buffer then holds a bounded number of values; larger
-    groups are ranked with the distributed range sort, which splits them over
-    many tasks. Finding the large groups collects at most
-    ``rows / max_in_memory_group`` keys. Null values are skipped per column;
-    rows with a null key are dropped. Returns one row per group that has
-    values, with one column per spec."""
-    if max_in_memory_group is None:
-        max_in_memory_group = int(
-            df.sparkSession.conf.get("comparo.quantiles.maxInMemoryGroup", str(MAX_IN_MEMORY_GROUP))
-        )
-    keys = list(keys)
-    columns: list[str] = []
-    for _, c, _ in specs:
-        if c not in columns:
-            columns.append(c)
-    base = df
-    for k in keys:
-        base = base.where(F.col(k).isNotNull())
-    values = [F.col(c).cast("double") for c in columns]
-    # The projected values are read twice (group sizes, then quantiles), so
-    # they are materialized once: a checkpoint in the cluster's checkpoint
-    # folder when one is set, which a lost executor does not undo.
-    base = materialize(base.select(*keys, *[F.when(~F.isnan(v), v).alias(c) for v, c in zip(values, columns)]))
-    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else base.agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    large = sizes.where(F.col("_n") > max_in_memory_group).drop("_n").collect()
-    extra = list(extra) + ([F.count(F.lit(1)).alias("n")] if with_count else [])
-    if not large:
-        return _in_memory_quantiles(base, keys, specs, extra)
-    if not keys:
-        return _with_extra(base, keys, distributed_quantiles(base, keys, specs, partitions), extra)
-    large_keys = base.sparkSession.createDataFrame(large, sizes.drop("_n").schema)
-    # At most rows / max_in_memory_group keys.
-    small = base.join(F.broadcast(large_keys), keys, "left_anti")
-    big = base.join(F.broadcast(large_keys), keys, "left_semi")
-    ranked = _with_extra(big, keys, distributed_quantiles(big, keys, specs, partitions), extra)
-    return _in_memory_quantiles(small, keys, specs, extra).unionByName(ranked)
-
-
-def _with_extra(df: DataFrame, keys: Sequence[str], quantiles: DataFrame, extra: Sequence[Column]) -> DataFrame:
-    if not extra:
-        return quantiles
-    if not keys:
-        from comparo.functions.exprs import beside
-
-        return beside(df.agg(*extra), quantiles)
-    return df.groupBy(*keys).agg(*extra).join(quantiles, list(keys), "left")
-
-
-def _in_memory_quantiles(
-    df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, str, float]], extra: Sequence[Column] = ()
-) -> DataFrame:
-    by_col: dict[str, list[tuple[str, float]]] = {}
-    for name, c, q in specs:
-        by_col.setdefault(c, []).append((name, float(q)))
-    aggs = [
-        F.percentile(F.col(c), F.array(*[F.lit(q) for _, q in wanted])).alias(f"_pq_{i}")
-        for i, (c, wanted) in enumerate(by_col.items())
-    ]
-    aggs = list(extra) + aggs
-    grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    outs = [e for e in grouped.columns if not e.startswith("_pq_") and e not in keys]
-    outs = [F.col(e) for e in outs]
-    for i, (c, wanted) in enumerate(by_col.items()):
-        for j, (name, _) in enumerate(wanted):
-            outs.append(F.col(f"_pq_{i}")[j].alias(name))
-    return grouped.select(*keys, *outs)
-
-
-def distributed_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    specs: Sequence[tuple[str, str, float]],
-    partitions: int | None = None,
-) -> DataFrame:
-    """Exact quantiles through the distributed range sort, for any group size.
+    """Exact quantiles with linear interpolation, per group of any size.
 
     ``specs`` lists ``(output_name, value_column, q)``. Quantile q of n sorted
     values lies at 0-based position (n - 1) q, interpolated between its two
-    neighbours. Null values are skipped per column; rows with a null key are
-    dropped. Returns one row per group that has values, with one column per
-    spec.
+    neighbours. ``extra`` aggregates (over the spec columns) and, with
+    ``with_count``, a row count ``n`` come with them. Null and NaN values are
+    skipped per column; rows with a null key are dropped. Returns one row per
+    group, with one column per spec.
+
+    Equal values are counted first, so a popular value is one row. The counted
+    values are range-partitioned on (group, value), which spreads a large group
+    over many tasks, and the wanted positions are looked up in running counts.
     """
     keys = list(keys)
-    columns: list[str] = []
-    for _, c, _ in specs:
-        if c not in columns:
-            columns.append(c)
-    metric_of = {c: i for i, c in enumerate(columns)}
-
-    base = df
+    columns = list(dict.fromkeys(c for _, c, _ in specs))
     for k in keys:
-        base = base.where(F.col(k).isNotNull())
-    values = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("x")) for c, i in metric_of.items()])
-    )
-    stacked = (
-        base.select(*keys, values.alias("_q"))
-        .select(*keys, F.col("_q.m").alias("_q_m"), F.col("_q.x").alias("_q_x"))
-        .where(F.col("_q_x").isNotNull() & ~F.isnan("_q_x"))
+        df = df.where(F.col(k).isNotNull())
+    values = [(c, F.col(c).cast("double")) for c in columns]
+    base = stage(df.select(*keys, *[F.when(~F.isnan(v), v).alias(c) for c, v in values]), "quantile-input")
+
+    stacked = base.select(*keys, F.explode(F.array(*[F.struct(F.lit(i).alias("m"), F.col(c).alias("x")) for i, c in enumerate(columns)])).alias("_q"))
+    group = [*keys, "_q_m"]
+    counted = stacked.select(*keys, F.col("_q.m").alias("_q_m"), F.col("_q.x").alias("_q_x")).where("_q_x IS NOT NULL").groupBy(*group, "_q_x").agg(F.count(F.lit(1)).alias("_q_c"))
+    ranged = counted.repartitionByRange(_partitions(df, partitions), *group, "_q_x").withColumn(_PID, F.spark_partition_id())
+    up_to = Window.partitionBy(_PID, *group).orderBy("_q_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = stage(ranged.withColumn("_q_end", F.sum("_q_c").over(up_to)), "quantile-values")
+
+    # One row per task and group: its number of values and those in earlier tasks.
+    blocks = ranged.groupBy(_PID, *group).agg(F.sum("_q_c").alias("_q_n"))
+    earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("*", F.coalesce(F.sum("_q_n").over(earlier), F.lit(0)).alias("_q_before"), F.sum("_q_n").over(Window.partitionBy(*group)).alias("_q_all"))
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(columns.index(c)).alias("m"), F.lit(float(q)).alias("q")) for name, c, q in specs])
+    at = (F.col("_q_all") - 1) * F.col("_w.q")
+    low = F.floor(at)
+    sides = F.array(low + 1, F.least(low + 2, F.col("_q_all")))
+    places = (
+        blocks.select("*", F.explode(wanted).alias("_w"))
+        .where("_w.m = _q_m")
+        .select(_PID, *group, "_q_before", "_q_n", F.col("_w.name").alias("_q_name"), (at - low).alias("_q_t"), F.posexplode(sides).alias("_q_side", "_q_r"))
+        .where("_q_r > _q_before AND _q_r <= _q_before + _q_n")
+        .withColumn("_q_r", F.col("_q_r") - F.col("_q_before"))
+        .drop("_q_before", "_q_n")
     )
-    gkeys = [*keys, "_q_m"]
-    tagged = _tagged(stacked, gkeys, ["_q_x"], partitions)
-    blocks = _blocks(tagged, gkeys)
-    sizes = blocks.groupBy(*gkeys).agg(F.sum("_rk_cnt").alias("_q_n"))
+    found = ranged.join(places, [_PID, *group]).where("_q_r <= _q_end AND _q_r > _q_end - _q_c")
 
-    wanted = F.array(
-        *[
-            F.struct(F.lit(name).alias("name"), F.lit(metric_of[c]).alias("m"), F.lit(float(q)).alias("q"))
-            for name, c, q in specs
-        ]
-    )
-    targets = (
-        sizes.select("*", F.explode(wanted).alias("_w"))
-        .where(F.col("_w.m") == F.col("_q_m"))
-        .select(
-            *gkeys,
-            F.col("_w.name").alias("_q_name"),
-            ((F.col("_q_n") - 1).cast("double") * F.col("_w.q")).alias("_q_pos"),
-            "_q_n",
-        )
-        .withColumn("_q_lo", F.floor("_q_pos").cast("long"))
-        .withColumn("_q_t", F.col("_q_pos") - F.col("_q_lo"))
-        .select(
-            *gkeys,
-            "_q_name",
-            "_q_t",
-            F.posexplode(F.array(F.col("_q_lo") + 1, F.least(F.col("_q_lo") + 2, F.col("_q_n")))).alias("_q_side", "_q_r"),
-        )
-    )
-    located_blocks = blocks.select(
-        *[F.col(k).alias(f"_lb_{i}") for i, k in enumerate(gkeys)],
-        F.col("_rk_cnt").alias("_lb_cnt"),
-        F.col("_rk_first").alias("_lb_first"),
-        F.col("_rk_before").alias("_lb_before"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_lb_{i}")) for i, k in enumerate(gkeys)] + [
-        F.col("_lb_before") < F.col("_q_r"),
-        F.col("_q_r") <= F.col("_lb_before") + F.col("_lb_cnt"),
-    ]
-    located = targets.join(located_blocks, cond).select(
-        *gkeys,
-        "_q_name",
-        "_q_t",
-        "_q_side",
-        (F.col("_lb_first") + F.col("_q_r") - F.col("_lb_before") - 1).alias(_MID),
-    )
-    # At most 2 * len(specs) rows per group: the join side is bounded by the output.
-    picked = tagged.select(_MID, "_q_x").join(F.broadcast(located), _MID)
-    pairs = picked.groupBy(*gkeys, "_q_name").agg(
-        F.max(F.when(F.col("_q_side") == 0, F.col("_q_x"))).alias("_a"),
-        F.max(F.when(F.col("_q_side") == 1, F.col("_q_x"))).alias("_b"),
-        F.max("_q_t").alias("_t"),
-    )
-    valued = pairs.select(*gkeys, "_q_name", _lerp(F.col("_a"), F.col("_b"), F.col("_t")).alias("_v"))
-    names = [name for name, _, _ in specs]
-    aggs = [F.max(F.when(F.col("_q_name") == n, F.col("_v"))).alias(n) for n in names]
-    if keys:
-        return valued.groupBy(*keys).agg(*aggs)
-    return valued.agg(*aggs)
+    def side(i: int) -> Column:
+        return F.max(F.when(F.col("_q_side") == i, F.col("_q_x")))
+
+    valued = found.groupBy(*keys, "_q_name").agg(_lerp(side(0), side(1), F.max("_q_t")).alias("_q_v"))
+    quantiles = [F.max(F.when(F.col("_q_name") == name, F.col("_q_v"))).alias(name) for name, _, _ in specs]
+    extra = list(extra) + ([F.count(F.lit(1)).alias("n")] if with_count else [])
+    if not keys:
+        return beside(base.agg(*extra), valued.agg(*quantiles)) if extra else valued.agg(*quantiles)
+    groups = base.groupBy(*keys).agg(*extra) if extra else base.select(*keys).distinct()
+    return groups.join(valued.groupBy(*keys).agg(*quantiles), keys, "left")
 
 
 def prefix_sum(
@@ -308,7 +170,8 @@ def prefix_sum(
     per-task total (one row per task) supplies the offset."""
     sort_exprs = [_sort_key(c) for c in order]
     ranged = df.repartitionByRange(_partitions(df, partitions), *sort_exprs)
-    tagged = ranged.select("*", F.spark_partition_id().alias(_PID))
+    # Range bounds are sampled anew each time, so both readers need one copy.
+    tagged = stage(ranged.select("*", F.spark_partition_id().alias(_PID)), "prefix-sums")
     local_w = (
         Window.partitionBy(_PID).orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, -1)
     )

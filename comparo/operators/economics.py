@@ -194,7 +194,7 @@ def buy_vs_rent(pr: DataFrame, sc: Scenarios, mid_ordinal: int = MID_RENT_ORDINA
         round_int(own).alias("own"),
         round_int(rent).alias("rent"),
         round_int(gap).alias("gap"),
-        round_dp(F.greatest(F.lit(0.0), gap) / F.col("price") * 100, 2).alias("growth_needed_pct"),
+        round_dp(F.when(gap < 0, 0.0).otherwise(gap) / F.col("price") * 100, 2).alias("growth_needed_pct"),
     )
 
 

@@ -177,10 +177,13 @@ def sort_listings(scored: DataFrame, column: str, ascending: bool = True) -> Dat
 
 
 def export_columns(scored: DataFrame) -> DataFrame:
-    """The exported listing document: input fields with a resolved ``url``,
-    plus link kind, tags and scoring fields."""
+    """The exported listing document: its keys and input fields with a resolved
+    ``url``, plus link kind, tags and scoring fields."""
     base = [c for c in scored.columns if not c.startswith("_") and c not in SCORE_COLUMNS and c != "url"]
     return scored.select(
+        "batch_id",
+        "pos",
+        "id",
         *base,
         enrich.resolved_url().alias("url"),
         enrich.url_kind(enrich.trimmed_url()).alias("url_kind"),

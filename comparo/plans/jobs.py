@@ -9,9 +9,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from comparo.config import ANALYSIS, SCORING
+from comparo.functions.staging import stage
 from comparo.operators import cleaning, ingest, market, scoring
 from comparo.sources.tables import read_listing_store, read_lots, read_table
 from comparo.sources.writers import append_listings, export_scored, write_report, write_sales, write_table
@@ -63,19 +64,18 @@ def run_ingest(
 ) -> IngestResult:
     """Validate uploads against the store at ``store_path``, quarantine
     unreadable files and append the new rows. A dry run writes nothing; a
-    rerun after a stop finds its earlier additions in the store and adds
-    nothing twice."""
-    store = spark.read.parquet(store_path)
+    rerun after a stop finds its earlier additions in the store and the
+    quarantine and adds nothing twice."""
+    store = spark.read.option("mergeSchema", True).parquet(store_path)
     labelled = ingest.label_candidates(ingest.with_validation(ingest.candidate_elements(candidate_files)), store)
-    new = ingest.new_rows(labelled)
-    delta = new.select(*[F.col(c) for c in store.columns if c in new.columns])
-    for c in store.columns:
-        if c not in new.columns:
-            delta = delta.withColumn(c, F.lit(None).cast(store.schema[c].dataType))
-    delta = delta.select(*store.columns)
+    delta = ingest.store_rows(labelled, store)
     bad = ingest.quarantined_files(candidate_files)
     n_bad = bad.count()
     if not dry_run and n_bad:
-        write_table(bad, quarantine_path, mode="append")
+        try:
+            known = spark.read.parquet(quarantine_path).select("file_name")
+        except AnalysisException:  # the first quarantined file
+            known = bad.select("file_name").limit(0)
+        write_table(stage(bad.join(known, "file_name", "left_anti")), quarantine_path, mode="append")
     added = append_listings(delta, store_path, staging_root, dry_run=dry_run)
     return IngestResult(int(labelled.count()), added, int(n_bad))

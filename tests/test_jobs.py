@@ -7,7 +7,8 @@ from comparo.plans.jobs import run_ingest, run_market_analysis, run_scoring_expo
 from tests.helpers import listings
 
 # Candidate listings are made up for the test.
-OK = {"id": "J-1", "arr": "75103", "arr_name": "Paris 3rd", "price_eur": 900_000, "surface_m2": 90}
+OK = {"id": "J-1", "arr": "75103", "arr_name": "Paris 3rd", "price_eur": 900_000, "surface_m2": 90,
+      "url": "https://example.test/j1", "title": "Two rooms", "features": ["balcony", "lift"], "keys_with": "the caretaker"}
 
 
 def test_market_analysis_and_export(spark, data_dir, scratch):
@@ -22,6 +23,8 @@ def test_market_analysis_and_export(spark, data_dir, scratch):
     run_scoring_export(spark, root, f"{scratch}/export", "2026-05-21")
     docs = spark.read.json(f"{scratch}/export/listings")
     assert docs.count() == spark.read.parquet(f"{root}/listing_store.parquet").count()
+    keys = ["batch_id", "pos", "id"]
+    assert docs.join(spark.read.parquet(f"{root}/listing_store.parquet"), keys, "left_anti").where("id IS NOT NULL").isEmpty()
     assert "expert_analysis" in docs.columns and "url_kind" in docs.columns
 
 
@@ -40,3 +43,7 @@ def test_ingest_dry_run_then_run_then_rerun(spark, scratch):
     assert first.added == 1 and spark.read.parquet(store_path).count() == 2
     again = run_ingest(spark, files, *args)
     assert again.added == 0 and spark.read.parquet(store_path).count() == 2
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+    row = spark.read.option("mergeSchema", True).parquet(store_path).where("id = 'J-1'").first()
+    assert (row["url"], row["title"], row["features"]) == (OK["url"], OK["title"], OK["features"])
+    assert json.loads(row["raw_json"])["keys_with"] == "the caretaker"

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 import pytest
 
-from comparo.functions.ranks import distributed_quantiles, exact_quantiles, prefix_sum, with_rank
+from comparo.functions.ranks import exact_quantiles, prefix_sum, with_rank
 
 
 def _frame(spark, n=3000, seed=7):
@@ -18,13 +18,11 @@ def _frame(spark, n=3000, seed=7):
     return pdf, spark.createDataFrame(pdf)
 
 
-@pytest.mark.parametrize("bound", [10_000_000, 500, 0])
-def test_exact_quantiles_match_linear_interpolation(spark, bound):
-    """The in-memory path, a mix (only the hot group is ranked) and the
-    distributed path for every group must give the same values."""
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_exact_quantiles_match_linear_interpolation(spark, partitions):
     pdf, df = _frame(spark)
     specs = [("p02", "x", 0.02), ("p25", "x", 0.25), ("med", "x", 0.5), ("p99", "x", 0.99), ("vmed", "v", 0.5)]
-    got = exact_quantiles(df, ["g"], specs, max_in_memory_group=bound).toPandas().set_index("g").sort_index()
+    got = exact_quantiles(df, ["g"], specs, partitions=partitions).toPandas().set_index("g").sort_index()
     for name, c, q in specs:
         want = pdf.groupby("g")[c].quantile(q).sort_index()
         assert np.allclose(got[name].values, want.values, rtol=0, atol=1e-9), name
@@ -33,11 +31,20 @@ def test_exact_quantiles_match_linear_interpolation(spark, bound):
 def test_global_quantiles_and_partition_independence(spark):
     pdf, df = _frame(spark)
     for parts in (1, 5):
-        got = distributed_quantiles(df.repartition(parts), [], [("m", "x", 0.5), ("p10", "x", 0.1)], partitions=parts + 2).collect()[0]
+        got = exact_quantiles(df.repartition(parts), [], [("m", "x", 0.5), ("p10", "x", 0.1)], partitions=parts + 2).collect()[0]
         assert got["m"] == pdf["x"].quantile(0.5)
         assert abs(got["p10"] - pdf["x"].quantile(0.1)) < 1e-9
 
 
+def test_a_group_that_is_mostly_one_value(spark):
+    values = [7.0] * 900 + [1.0, 2.0, 9.0, None]
+    df = spark.createDataFrame([("g", v) for v in values] + [("empty", None)], "g string, x double")
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], [("low", "x", 0.0015), ("med", "x", 0.5), ("top", "x", 1.0)], partitions=4, with_count=True).collect()}
+    want = np.quantile([v for v in values if v is not None], [0.0015, 0.5, 1.0])
+    assert np.allclose([got["g"].low, got["g"].med, got["g"].top], want) and got["g"].n == 904
+    assert got["empty"].med is None and got["empty"].n == 1
+
+
 def test_rank_within_groups(spark):
     pdf, df = _frame(spark)
     got = with_rank(df, ["g"], ["x", "i"]).toPandas().sort_values(["g", "x", "i"])

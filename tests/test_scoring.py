@@ -129,18 +129,16 @@ def test_analysis_text(spark):
                  notes="Visit on Saturday.", arr_name="Paris 3rd"),
             {"id": "n", "arr": "75103", "arr_name": "Paris 3rd", "price_eur": 1_000_000.0, "needs_data": True},
             {"id": "far", "arr": "75120", "arr_name": "Paris 20th", "price_eur": 1_000_000.0, "surface_m2": 100.0},
+            {"id": "priceless", "arr": "75120", "surface_m2": 100.0},
         ],
     )
     got = {r["id"]: r["expert_analysis"] for r in listing_analysis_text(lst, _sales(spark)).collect()}
-    text = got["L12500-100.0"].split("\n\n")
-    assert text[0] == "**Ask: €1,250,000 for 100 m² = €12,500/m².**"
-    assert "(n=5)" in text[1] and "**ABOVE-BAND**" in text[1] and "IQR €10,000–€12,000/m²" in text[1]
-    assert text[2] == "Premium vs median: **+13.6%**."
-    assert text[3] == "**Photo signals:** a, b, c, d."
-    assert text[4].startswith("**⚠ Compounding concern:**")
-    assert text[5] == "**Strengths:** 3rd floor (above street noise)."
-    assert text[6].startswith("**Concerns:** photos show dated finishes")
-    assert text[7] == "**Notes:** Visit on Saturday."
-    needs = got["n"].split("\n\n")
-    assert len(needs) == 3 and "€10,500/m²" in needs[1] and "(n=6)" in needs[1]
-    assert "No comparable sales" in got["far"]
+    text = got["L12500-100.0"].split("\n")
+    assert text[:2] == ["- Price: 1,250,000 EUR", "- Per m2: 12,500 EUR"]
+    assert "5 in Paris 3rd" in text[2] and "from 10,000 EUR to 12,000 EUR" in text[2]
+    assert text[3].startswith("- Verdict: above-band, ") and text[4] == "- Against the median: +13.6%"
+    assert "works" in text[5] and text[6] == "- In its favour: high floor" and "dated premium" in text[7]
+    assert text[8:] == ["- Seen in photos: a; b; c; d", "- Remarks: Visit on Saturday."]
+    assert got["n"].split("\n")[0] == "- Not valued: no surface" and "10,500 EUR from 6 sales" in got["n"]
+    assert "Comparable sales: none" in got["far"]
+    assert got["priceless"] == "- Not valued: no price"

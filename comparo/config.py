@@ -187,13 +187,6 @@ RATE_KINDS = (
 )
 
 #: Multi-row scenario dimensions.
-DIMENSION_KINDS = (
-    "price_target",
-    "renovation_budget",
-    "rent_eur_m2_month",
-    "growth_rate",
-    "hold_years",
-)
 
 #: The rent ordinal used as the middle rent in the buy-versus-rent comparison.
 MID_RENT_ORDINAL = 1

@@ -39,22 +39,6 @@ def signed_1dp(c: str | Column) -> Column:
     return F.call_function("format_number", col(c), F.lit("+0.0;-0.0"))
 
 
-def grouped_int(c: str | Column) -> Column:
-    """Whole number with comma thousands separators, half-even."""
-    return F.format_number(col(c), 0)
-
-
-def is_present(c: str | Column) -> Column:
-    """A value is present when it is non-null and not zero, empty text or an empty array."""
-    c = col(c)
-    return c.isNotNull()
-
-
-def present_number(c: str | Column) -> Column:
-    c = col(c)
-    return c.isNotNull() & (c != 0)
-
-
 def _quoted(word: str) -> str:
     """A regular expression that matches ``word`` literally."""
     return "\\Q" + word.replace("\\E", "\\E\\\\E\\Q") + "\\E"

@@ -216,6 +216,22 @@ def listing_carrying_costs(listings: DataFrame, sc: Scenarios) -> DataFrame:
     )
 
 
+def listing_owning_case(listings: DataFrame, growth: DataFrame, sc: Scenarios) -> DataFrame:
+    """Yearly price growth that makes owning a listing cost no more than renting
+    the same surface, against the growth ``(arr, delivered_pct)`` of its district."""
+    price = F.col("price_eur")
+    carry = F.col("charges_yr_eur") + F.col("taxe_fonciere_eur") + price * sc.rate("maintenance_rate") + price * sc.rate("wealth_tax_rate")
+    own = carry + price * (F.lit(1.0) + sc.rate("notary_rate")) * sc.rate("opportunity_rate")
+    rent = F.lit(dict(sc.dims.get("rent_eur_m2_month", [])).get(MID_RENT_ORDINAL)).cast("double") * F.col("surface_m2") * 12
+    gap = own - rent
+    needed = F.when(gap < 0, 0.0).otherwise(gap) / price * 100
+    priced = listings.where("price_eur > 0 AND surface_m2 > 0").join(growth, "arr", "left")
+    return priced.select(
+        "batch_id", "pos", "id", own.alias("own"), rent.alias("rent"), needed.alias("needed_pct"), "delivered_pct",
+        (F.col("delivered_pct") >= needed).alias("met"),
+    )
+
+
 def listing_yield_screen(scored: DataFrame, sc: Scenarios, verdicts=("underpriced", "below-band")) -> DataFrame:
     """Gross rental yield at the asking price of every listing with one of
     ``verdicts``, for each rent scenario."""

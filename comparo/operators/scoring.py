@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from comparo.config import DEFAULTS, VerdictRules
 from comparo.functions.exprs import beside, round_dp, round_int
 from comparo.operators import enrich
-from comparo.functions.ranks import exact_quantiles
+from comparo.functions.ranks import exact_quantiles, with_rank
 from comparo.operators.market import district_benchmarks, listing_band, sale_band
 
+#: What a buyer looks at first: the central districts and the 16th, at good prices.
+SELECTED_DISTRICTS = (*(str(arr) for arr in range(75101, 75110)), "75116")
+GOOD_VERDICTS = ("underpriced", "below-band")
+
 SCORE_COLUMNS = (
     "batch_id",
     "pos",
@@ -170,6 +174,15 @@ def filter_listings(scored: DataFrame, arrs=None, verdicts=None) -> DataFrame:
     return out
 
 
+def listing_selection(listings: DataFrame, sales: DataFrame, arrs=SELECTED_DISTRICTS, verdicts=GOOD_VERDICTS, sort_by: str = "price_per_m2") -> DataFrame:
+    """The valued listings of some districts and verdicts, numbered in the
+    order of a column."""
+    chosen = filter_listings(scored_listings(listings, sales), arrs, verdicts)
+    return with_rank(chosen, [], [sort_by, "batch_id", "pos"], "position").select(
+        "position", "batch_id", "pos", "id", "arr", "title", "price_eur", "surface_m2", "price_per_m2", "verdict", "premium_vs_median_pct"
+    )
+
+
 def sort_listings(scored: DataFrame, column: str, ascending: bool = True) -> DataFrame:
     """Sort on any column, with the listing position as a tie-breaker."""
     c = F.col(column).asc_nulls_last() if ascending else F.col(column).desc_nulls_last()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comparo.operators import economics
 from comparo.operators.scoring import scored_listings
-from comparo.plans.market import scoring_sales
+from comparo.operators.trends import yearly_growth
+from comparo.plans.market import analysis_sales, scoring_sales
 from comparo.sources.tables import read_listing_store, read_table
 
 
@@ -55,6 +56,11 @@ def listing_carrying_costs(spark: SparkSession, root: str) -> DataFrame:
     return economics.listing_carrying_costs(read_listing_store(spark, root), sc)
 
 
+def listing_owning_case(spark: SparkSession, root: str) -> DataFrame:
+    sc = economics.load_scenarios(read_table(spark, root, "scenario_values"))
+    return economics.listing_owning_case(read_listing_store(spark, root), yearly_growth(analysis_sales(spark, root)), sc)
+
+
 def listing_yield_screen(spark: SparkSession, root: str) -> DataFrame:
     sc = economics.load_scenarios(read_table(spark, root, "scenario_values"))
     scored = scored_listings(read_listing_store(spark, root), scoring_sales(spark, root))

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comparo.operators import enrich, scoring
+from comparo.operators import enrich, scoring, watch
 from comparo.operators.cleaning import clean_sales
-from comparo.config import ANALYSIS
+from comparo.config import ANALYSIS, SCORING
 from comparo.functions.ranks import with_rank
 from comparo.plans.market import scoring_sales
 from comparo.sources.tables import read_listing_store, read_lots, read_table
@@ -71,6 +71,26 @@ def listing_analysis_text(spark: SparkSession, root: str) -> DataFrame:
     return scoring.listing_analysis_text(read_listing_store(spark, root), scoring_sales(spark, root))
 
 
+def listing_selection(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.listing_selection(read_listing_store(spark, root), scoring_sales(spark, root))
+
+
+def reposted_listings(spark: SparkSession, root: str) -> DataFrame:
+    return watch.reposted_listings(read_listing_store(spark, root))
+
+
+def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return watch.listing_price_changes(read_table(spark, root, "candidate_files"), read_listing_store(spark, root))
+
+
+def verdict_changes(spark: SparkSession, root: str) -> DataFrame:
+    return watch.verdict_changes(read_listing_store(spark, root), read_lots(spark, root), lambda lots: clean_sales(lots, SCORING))
+
+
+def ingest_and_rescore(spark: SparkSession, root: str) -> DataFrame:
+    return watch.ingest_and_rescore(read_table(spark, root, "candidate_files"), read_listing_store(spark, root), scoring_sales(spark, root))
+
+
 def price_position(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """For each listing, the percent of its district's sales strictly below
     and strictly above its asking unit price.

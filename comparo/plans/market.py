@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comparo.config import ANALYSIS, SCORING
-from comparo.operators import cleaning, distributions, market, streets
+from comparo.operators import cleaning, distributions, market, streets, trends
 from comparo.sources.tables import read_lots, read_table
 
 
@@ -123,3 +123,11 @@ def sale_street_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def street_keyword_comps(spark: SparkSession, root: str) -> DataFrame:
     return streets.street_keyword_comps(analysis_sales(spark, root), read_table(spark, root, "street_clusters"))
+
+
+def quarterly_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.quarterly_price_trend(analysis_sales(spark, root))
+
+
+def building_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    return trends.building_price_spread(analysis_sales(spark, root))

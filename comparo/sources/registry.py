@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from comparo.config import MIN_REGISTRY_FILE_BYTES, REGISTRY_COLUMNS
 from comparo.functions.exprs import district_code_from_file, year_from_file
+from comparo.functions.ranks import with_rank
 
 _LOT_TYPES = {
     "valeur_fonciere": "double",
@@ -50,29 +51,28 @@ def _typed_lots(raw: DataFrame) -> DataFrame:
     )
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """``(path, file_name, first_line)`` of every file of a text scan that has
+    lines: the lowest-numbered line of the split that starts at byte 0."""
+    starts = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        "value",
+        F.monotonically_increasing_id().alias("line_id"),
+    )
+    return starts.groupBy("path", "file_name").agg(F.min_by("value", "line_id").alias("first_line"))
+
+
 def read_lots_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read registry CSV files by column name, adding ``source_file`` and an
-    orderable ``row_seq`` (year, then position in the file).
+    ``row_seq``, which numbers all lines by year, file and place in the file.
 
     Each distinct header layout is read as its own scan and the scans are
     unioned by name, so reordered files bind correctly. A missing file is an
     error, as with any Spark read."""
-    # The first line of a file is the lowest-numbered line of the split that
-    # starts at byte 0; lines of one split keep their file order.
-    heads = (
-        spark.read.text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.col("value"),
-            F.monotonically_increasing_id().alias("line_id"),
-        )
-        .where(F.col("start") == 0)
-    )
-    first = heads.groupBy("path").agg(F.min_by("value", "line_id").alias("header"))
     layouts: dict[str, list[str]] = {}
-    for row in first.collect():
-        layouts.setdefault(row["header"], []).append(row["path"])
+    for row in _first_lines(spark.read.text(paths)).collect():
+        layouts.setdefault(row["first_line"], []).append(row["path"])
     frames = []
     for files in layouts.values():
         raw = spark.read.option("header", True).option("enforceSchema", False).csv(files)
@@ -82,11 +82,9 @@ def read_lots_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    order = (
-        F.coalesce(year_from_file("source_file"), F.lit(0)).cast("long") * F.lit(1 << 40)
-        + F.monotonically_increasing_id()
-    )
-    return out.withColumn("row_seq", order).drop("_block")
+    # Within one split of a file the ids follow the lines; the splits follow their start.
+    placed = out.withColumn("_year", F.coalesce(year_from_file("source_file"), F.lit(0))).withColumn("_line", F.monotonically_increasing_id())
+    return with_rank(placed, [], ["_year", "source_file", "_block", "_line"], "row_seq").drop("_year", "_block", "_line")
 
 
 def empty_lots(spark: SparkSession) -> DataFrame:
@@ -101,13 +99,16 @@ def empty_lots(spark: SparkSession) -> DataFrame:
 def list_registry_folder(spark: SparkSession, root: str) -> DataFrame:
     """A listing of the registry folder: file name, district, year, size and
     first line, the same shape as the ``registry_files`` table."""
+    # Without its content column this only lists the files.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "dvf_*.csv").load(root)
-    return files.select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        district_code_from_file(F.element_at(F.split("path", "/"), -1)).alias("arr"),
-        year_from_file(F.element_at(F.split("path", "/"), -1)).alias("year"),
+    files = files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "length", "modificationTime")
+    heads = _first_lines(spark.read.option("pathGlobFilter", "dvf_*.csv").text(root)).drop("path")
+    return files.join(heads, "file_name", "left").select(
+        "file_name",
+        district_code_from_file("file_name").alias("arr"),
+        year_from_file("file_name").alias("year"),
         F.col("length").alias("size_bytes"),
-        F.split(F.decode(F.substring("content", 1, 4096), "UTF-8"), "\n", 2)[0].alias("first_line"),
+        F.coalesce("first_line", F.lit("")).alias("first_line"),
         F.col("modificationTime").alias("listed_at"),
     )
 

@@ -1,13 +1,13 @@
 """Keep district benchmarks current while registry files arrive.
 
-Each micro-batch lands its lines partitioned by district and source file
-with dynamic partition overwrite, so landing a file again replaces it rather
-than counting it twice. Benchmarks of the districts the batch touched are
-then recomputed from all landed lines of those districts (a sale whose lines
-came in several files is cleaned from all of them) and overwrite those
-districts' partitions of the benchmark table. Exact quantiles cannot be
-updated incrementally, so recomputing per touched district is the unit of
-work.
+Each micro-batch lands its lines partitioned by district and micro-batch, so
+a micro-batch that runs again after a stop replaces its own lines and no
+others. A line that is delivered again later counts once, in its latest form.
+Benchmarks of the districts the batch touched are then recomputed from all
+landed lines of those districts (a sale whose lines came in several files is
+cleaned from all of them) and overwrite those districts' partitions of the
+benchmark table. Exact quantiles cannot be updated incrementally, so
+recomputing per touched district is the unit of work.
 """
 
 from __future__ import annotations
@@ -28,20 +28,22 @@ class BenchmarkSink:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        lines = batch.withColumn("arr", district_code_from_file("source_file"))
+        lines = batch.withColumn("arr", district_code_from_file("source_file")).withColumn("epoch", F.lit(epoch).cast("long"))
         (
             lines.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arr", "source_file")
+            .partitionBy("arr", "epoch")
             .parquet(self.landed_path)
         )
         touched = [r["arr"] for r in lines.select("arr").distinct().collect() if r["arr"] is not None]
         if not touched:
             return
         # Partition values would otherwise be read back as numbers.
-        schema = lines.schema
-        landed = spark.read.schema(schema).parquet(self.landed_path).where(F.col("arr").isin(touched)).drop("arr")
-        bench = district_benchmarks(clean_sales(landed, SCORING))
+        landed = spark.read.schema(lines.schema).parquet(self.landed_path).where(F.col("arr").isin(touched))
+        latest = landed.groupBy("source_file", "row_seq").agg(F.max_by(F.struct(*batch.columns), "epoch").alias("line"))
+        bench = district_benchmarks(clean_sales(latest.select("line.*"), SCORING))
+        # A district that lost its last sale gets an empty row in place of its old one.
+        bench = spark.createDataFrame([(arr,) for arr in touched], "arr string").join(bench, "arr", "left")
         (
             bench.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -72,4 +74,5 @@ def start_benchmark_stream(
 
 def read_benchmarks(spark: SparkSession, benchmarks_path: str) -> DataFrame:
     schema = "n long, median double, p25 double, p75 double, arr string"
-    return spark.read.schema(schema).parquet(benchmarks_path).select("arr", "n", "median", "p25", "p75")
+    found = spark.read.schema(schema).parquet(benchmarks_path).where("n IS NOT NULL")
+    return found.select("arr", "n", "median", "p25", "p75")

@@ -42,6 +42,20 @@ def test_csv_files_bind_by_header_name(spark, scratch):
     assert sales == {"A": 10000.0, "B": 10000.0}
 
 
+def test_csv_lines_keep_their_order_over_many_splits(spark, scratch):
+    for year in (2025, 2024):
+        rows = [_row(f"{year}-{i:04}", 500_000, 50, "RUE A") for i in range(400)]
+        _csv(f"{scratch}/dvf_75103_{year}.csv", REGISTRY_COLUMNS, [[r[c] for c in REGISTRY_COLUMNS] for r in rows])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400b")
+    try:
+        got = read_lots_csv(spark, [f"{scratch}/dvf_75103_{y}.csv" for y in (2025, 2024)])
+        lines = [r["id_mutation"] for r in got.orderBy("row_seq").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert lines == [f"{year}-{i:04}" for year in (2024, 2025) for i in range(400)]
+
+
 def test_tolerant_reader_skips_tiny_and_headerless_files(spark, scratch):
     cols = list(REGISTRY_COLUMNS)
     a = _row("A", 500000, 50, "RUE A" + " " * 200)

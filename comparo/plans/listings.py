@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comparo.operators import enrich, scoring, watch
+from comparo.operators import comparables, enrich, scoring, watch
 from comparo.operators.cleaning import clean_sales
 from comparo.config import ANALYSIS, SCORING
 from comparo.functions.ranks import with_rank
@@ -83,6 +83,11 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return watch.listing_price_changes(read_table(spark, root, "candidate_files"), read_listing_store(spark, root))
 
 
+def listing_comparables(spark: SparkSession, root: str) -> DataFrame:
+    """The five sales closest in surface to each listing."""
+    return comparables.listing_comparables(read_listing_store(spark, root), scoring_sales(spark, root))
+
+
 def verdict_changes(spark: SparkSession, root: str) -> DataFrame:
     return watch.verdict_changes(read_listing_store(spark, root), read_lots(spark, root), lambda lots: clean_sales(lots, SCORING))
 

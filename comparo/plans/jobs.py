@@ -7,15 +7,18 @@ Each writes only under the output paths it is given.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from comparo.config import ANALYSIS, SCORING
-from comparo.functions.staging import stage
-from comparo.operators import cleaning, ingest, market, scoring
+from comparo.functions.staging import new_path, stage
+from comparo.operators import cleaning, ingest, market, scoring, streets
+from comparo.plans import economics
 from comparo.sources.tables import read_listing_store, read_lots, read_table
-from comparo.sources.writers import append_listings, export_scored, write_report, write_sales, write_table
+from comparo.sources.writers import append_listings, export_scored, read_report, write_report, write_sales, write_table
 
 
 def run_market_analysis(spark: SparkSession, root: str, out: str) -> None:
@@ -39,6 +42,41 @@ def run_market_analysis(spark: SparkSession, root: str, out: str) -> None:
     write_report(market.bucket_count_matrix(sales, districts), f"{base}/bucket_counts")
 
 
+def publish_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the market, street and cost reports as CSV, one folder each under
+    ``out`` (or else a new path in the shared folder), and return
+    ``(report, n_rows, columns)`` as read back from the files. A second run
+    replaces the reports."""
+    base = (out or new_path(spark, "reports")).rstrip("/")
+    sales = stage(cleaning.clean_sales(read_lots(spark, root), ANALYSIS), "report-sales")
+    districts = read_table(spark, root, "districts")
+    clusters = read_table(spark, root, "street_clusters")
+    reports = {
+        "market_summary": market.market_summary(sales),
+        "bucket_summary": market.bucket_summary(sales, districts),
+        "district_comparison": market.district_comparison(sales, districts),
+        "subject_band_comparison": market.subject_band_comparison(sales, districts),
+        "wide_band_comparison": market.wide_band_comparison(sales, districts),
+        "bucket_median_matrix": market.bucket_median_matrix(sales, districts),
+        "bucket_count_matrix": market.bucket_count_matrix(sales, districts),
+        "cluster_summary": streets.cluster_summary(sales, clusters),
+        "sale_street_clusters": streets.sale_street_clusters(sales, clusters),
+        "acquisition_costs": economics.acquisition_costs(spark, root),
+        "carrying_costs": economics.carrying_costs(spark, root),
+        "rental_yields": economics.rental_yields(spark, root),
+        "exit_returns": economics.exit_returns(spark, root),
+        "break_even_growth": economics.break_even_growth(spark, root),
+        "buy_vs_rent": economics.buy_vs_rent(spark, root),
+    }
+    written = []
+    for name, report in reports.items():
+        write_report(report, f"{base}/{name}")
+        back = read_report(spark, f"{base}/{name}")
+        columns = F.array(*[F.lit(c) for c in back.columns])
+        written.append(back.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows", columns.alias("columns")))
+    return reduce(DataFrame.unionByName, written)
+
+
 def run_scoring_export(spark: SparkSession, root: str, out: str, as_of=None) -> None:
     """Score every stored listing and write the documents and the manifest."""
     listings = read_listing_store(spark, root)

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comparo.config import ANALYSIS, SCORING
-from comparo.operators import cleaning, distributions, market, streets, trends
+from comparo.functions.staging import new_path
+from comparo.operators import cleaning, distributions, market, streets, trends, valuation
 from comparo.sources.tables import read_lots, read_table
 
 
@@ -131,3 +132,9 @@ def quarterly_price_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def building_price_spread(spark: SparkSession, root: str) -> DataFrame:
     return trends.building_price_spread(analysis_sales(spark, root))
+
+
+def sale_price_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Predict the latest year's prices from earlier sales. The fitted model is
+    saved to ``model_path``, or else to a new path in the shared folder."""
+    return valuation.predict_latest_year(analysis_sales(spark, root), model_path or new_path(spark, "price-model"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,8 +25,15 @@ def write_sales(sales: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Overwrite a small result table as CSV with a header."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite a result table as CSV with a header. Texts keep their outer
+    spaces, quotes and line breaks; ``read_report`` reads them back."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, escape='"', **spaces).csv(path)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A written report, all columns as text."""
+    return spark.read.options(header=True, escape='"', multiLine=True).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -70,7 +70,11 @@ def attach_benchmarks(listings: DataFrame, sales: DataFrame) -> DataFrame:
     """Listings with unrounded district and band statistics attached. A
     listing in a district without sales, or a band without sales, keeps
     nulls."""
-    stats = benchmark_levels(sales)
+    return attach_levels(listings, benchmark_levels(sales))
+
+
+def attach_levels(listings: DataFrame, stats: DataFrame) -> DataFrame:
+    """``attach_benchmarks`` with statistics that are already computed."""
     arr_stats = stats.where(F.col("_level") == "*").select(
         "arr",
         F.col("n").alias("_arr_n"),

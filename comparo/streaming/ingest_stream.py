@@ -36,7 +36,7 @@ ADDED_SCHEMA = (
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:
@@ -56,12 +56,12 @@ class IngestSink:
         self.quarantine_path = f"{root}/quarantine"
 
     def current_ids(self, spark: SparkSession, epoch: int) -> DataFrame:
-        added = _read_or_empty(spark, self.added_path, ADDED_SCHEMA).where(F.col("epoch") < epoch)
+        added = read_or_empty(spark, self.added_path, ADDED_SCHEMA).where(F.col("epoch") < epoch)
         return self.base_store.select("id").unionByName(added.select("id"))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        seen = _read_or_empty(spark, self.ledger_path, "file_name string, epoch long").where(F.col("epoch") < epoch)
+        seen = read_or_empty(spark, self.ledger_path, "file_name string, epoch long").where(F.col("epoch") < epoch)
         fresh = batch.dropDuplicates(["file_name"]).join(seen.select("file_name"), "file_name", "left_anti")
         fresh = fresh.withColumn("_arrival", F.struct("received_at", "batch_id", "file_name"))
         elements = ingest.candidate_elements(fresh).join(fresh.select("file_name", "_arrival"), "file_name")
@@ -92,12 +92,16 @@ def start_ingest_stream(
     """Start the stream over upload rows landed as Parquet under
     ``landing_path``; returns the running query. With ``availableNow`` the
     stream processes everything that has arrived and stops."""
+    return start_upload_stream(spark, landing_path, IngestSink(base_store, out_root), checkpoint_path, files_per_trigger)
+
+
+def start_upload_stream(spark: SparkSession, landing_path: str, sink: IngestSink, checkpoint_path: str, files_per_trigger: int = 1):
+    """Hand the upload rows under ``landing_path`` to ``sink`` as they arrive."""
     stream = (
         spark.readStream.schema(CANDIDATE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_path)
     )
-    sink = IngestSink(base_store, out_root)
     return (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_path)
@@ -108,7 +112,7 @@ def start_ingest_stream(
 
 def current_store(spark: SparkSession, base_store: DataFrame, out_root: str) -> DataFrame:
     """The store as the stream keeps it: stored rows plus every addition."""
-    added = _read_or_empty(spark, f"{out_root.rstrip('/')}/added", ADDED_SCHEMA)
+    added = read_or_empty(spark, f"{out_root.rstrip('/')}/added", ADDED_SCHEMA)
     stored = base_store.select(
         F.lit("stored").alias("origin"),
         F.col("batch_id").cast("long").alias("batch_id"),

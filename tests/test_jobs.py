@@ -3,7 +3,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from comparo.plans.jobs import run_ingest, run_market_analysis, run_scoring_export
+from comparo.plans.jobs import publish_reports, run_ingest, run_market_analysis, run_scoring_export
+from comparo.sources.writers import read_report, write_report
 from tests.helpers import listings
 
 # Candidate listings are made up for the test.
@@ -47,3 +48,20 @@ def test_ingest_dry_run_then_run_then_rerun(spark, scratch):
     row = spark.read.option("mergeSchema", True).parquet(store_path).where("id = 'J-1'").first()
     assert (row["url"], row["title"], row["features"]) == (OK["url"], OK["title"], OK["features"])
     assert json.loads(row["raw_json"])["keys_with"] == "the caretaker"
+
+
+def test_reports_are_replaced_and_read_back(spark, data_dir, scratch):
+    for _ in range(2):
+        got = {r["report"]: r for r in publish_reports(spark, f"{data_dir}/sf0.001", f"{scratch}/reports").collect()}
+    assert len(got) == 15
+    assert got["bucket_median_matrix"]["n_rows"] == 5 and got["bucket_median_matrix"]["columns"][0] == "surface_bucket"
+    assert got["district_comparison"]["n_rows"] == spark.read.parquet(f"{data_dir}/sf0.001/districts.parquet").count()
+
+
+def test_report_texts_come_back_unchanged(spark, scratch):
+    texts = ['a, "b"', " é ", "two\nlines", "back\\slash", 'ends in \\"', "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    write_report(rows, f"{scratch}/texts")
+    assert {int(r["n"]): r["text"] for r in read_report(spark, f"{scratch}/texts").collect()} == dict(enumerate(texts))
+    write_report(rows.where("n > 99"), f"{scratch}/none")
+    assert read_report(spark, f"{scratch}/none").columns == ["n", "text"] and read_report(spark, f"{scratch}/none").isEmpty()

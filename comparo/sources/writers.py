@@ -32,8 +32,9 @@ def write_report(df: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A written report, all columns as text."""
-    return spark.read.options(header=True, escape='"', multiLine=True).csv(path)
+    """A written report, all columns as text. A null value that no text equals
+    keeps empty texts apart from missing ones."""
+    return spark.read.options(header=True, escape='"', multiLine=True, nullValue="\0").csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -4,9 +4,9 @@ A word can be split into pieces of an existing vocabulary in many ways. The
 forward recursion adds up the probabilities of all of them in log space, which
 gives the marginal probability of the word; a text is its words and an end. The
 pieces' probabilities start from the vocabulary's own scores and are fitted to
-the words of the documents learned from. Words that these documents use often
-are pieces of their own, with the share of the text that they make up; the
-vocabulary's pieces share the rest.
+the words of the documents learned from. Each word of these documents is also a
+piece of its own, with the share of the text that it makes up less a discount;
+the vocabulary's pieces share what the discounts leave.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -25,15 +26,13 @@ from comparo.functions.staging import stage
 from comparo.llm.text import arrow_rows, spaced_words, utf8
 
 #: Words with the highest counts that every task may hold, and their length.
-#: The counts of all other words are joined.
+#: The scores of all other words are joined; the result is the same.
 HELD_WORDS = 200_000
 HELD_BYTES = 64
 #: Weight of the vocabulary's scores, as a number of pieces seen.
 PRIOR_PIECES = 1_000.0
-#: Fitting steps over the words met often, before the one over all words.
-EARLY_STEPS = 3
-#: Tasks of such a step; the words met often are bounded, so their number is fixed.
-EARLY_TASKS = 16
+#: Fitting steps, each over all words learned from.
+FITTING_STEPS = 4
 _FLUSH_WORDS = 400_000
 _START = "▁"  # marks the start of a word in the vocabulary
 
@@ -43,10 +42,8 @@ class Lattice:
     goes on from the prefix that it shares with the one before, so sorted words
     take much less time."""
 
-    def __init__(self, pieces: Mapping[str, float], whole: Mapping[bytes, float] | None = None, rest: float = 0.0):
-        """``whole`` has the log probabilities of words that are pieces of
-        their own, ``rest`` that of a word being made of ``pieces``."""
-        self.pieces, self.whole, self.rest = pieces, whole or {}, rest
+    def __init__(self, pieces: Mapping[str, float]):
+        self.pieces = pieces
         self.longest = max(map(len, pieces), default=1)
         self.last: tuple[str, list[float], list[list[tuple[int, float, str]]]] = ("", [0.0], [[]])
 
@@ -74,11 +71,7 @@ class Lattice:
         return total, edges
 
     def __getitem__(self, word: bytes) -> float:
-        total = self.rest + self.forward(_START + word.decode("utf-8", "replace"))[0][-1]
-        whole = self.whole.get(word)
-        if whole is not None:
-            total = max(total, whole) + math.log1p(math.exp(-abs(total - whole)))
-        return total
+        return self.forward(_START + word.decode("utf-8", "replace"))[0][-1]
 
     def expect(self, word: bytes, seen: dict[str, float]) -> None:
         """Add to ``seen`` how often each piece is expected in the word."""
@@ -125,13 +118,30 @@ def sorted_words(words: DataFrame) -> DataFrame:
     return words.repartitionByRange(tasks, "word").sortWithinPartitions("word")
 
 
-def word_scores(words: DataFrame, lattice: Lattice) -> DataFrame:
-    """``(word, n, score)``: the words with their natural log probability."""
+def discount(counts: DataFrame) -> float:
+    """What each word's count is lowered by in favour of words not seen, from
+    how many words were seen once and twice. One more of the latter keeps it
+    below 1, so every word seen has a share of its own."""
+    once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    return once / (once + 2 * (twice + 1))
+
+
+def word_scores(words: DataFrame, pieces: Mapping[str, float], less: float, rest: float, total: float) -> DataFrame:
+    """``(word, n, score)``: the words with their natural log probability.
+
+    A word seen ``n`` times has ``n - less`` parts of ``total`` as a whole;
+    ``rest`` parts are for words made of ``pieces``."""
     schema = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("score", pa.float64())])
+    spelled = math.log(rest / total)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(pieces)
         for b in batches:
-            yield arrow_rows(schema, [b.column("word"), b.column("n"), [lattice[w] for w in b.column("word").to_pylist()]])
+            scores = np.array([lattice[w] for w in b.column("word").to_pylist()], float) + spelled
+            n = b.column("n").to_numpy()
+            seen = n > 0
+            scores[seen] = np.logaddexp(scores[seen], np.log((n[seen] - less) / total))
+            yield arrow_rows(schema, [b.column("word"), b.column("n"), scores])
 
     return sorted_words(words.select("word", "n")).mapInArrow(run, "word binary, n long, score double")
 
@@ -167,16 +177,16 @@ def expected_pieces(words: DataFrame, pieces: Mapping[str, float]) -> dict[str,
     return {p: n for p, n in found if p}
 
 
-def fit_pieces(counts: DataFrame, often: DataFrame, vocabulary: bytes) -> dict[str, float]:
+def fit_pieces(counts: DataFrame, vocabulary: bytes) -> dict[str, float]:
     """Natural log probabilities of the vocabulary's pieces within a word.
 
-    Expectation maximisation from the vocabulary's own scores: a few steps
-    over the words met ``often``, then one over all. Each distinct word counts
-    once, since the pieces are there for words that are rare or new."""
+    Expectation maximisation from the vocabulary's own scores. Each distinct
+    word counts once, since the pieces are there for words that are rare or
+    new."""
     prior = _vocabulary_prior(vocabulary)
     pieces = {p: math.log(w) for p, w in prior.items()}
-    often = often.repartition(EARLY_TASKS).sortWithinPartitions("word")
-    for words in (*[often] * EARLY_STEPS, sorted_words(counts)):
+    words = sorted_words(counts.select("word"))
+    for _ in range(FITTING_STEPS):
         seen = expected_pieces(words, pieces)
         weights = {p: seen.get(p, 0.0) + PRIOR_PIECES * w for p, w in prior.items()}
         total = sum(weights.values())
@@ -184,9 +194,9 @@ def fit_pieces(counts: DataFrame, often: DataFrame, vocabulary: bytes) -> dict[s
     return pieces
 
 
-def _met_often(counts: DataFrame) -> DataFrame:
+def _met_often(scored: DataFrame) -> DataFrame:
     """The most frequent words: as many powers of two as fit the limit."""
-    short = counts.where(F.octet_length("word") <= HELD_BYTES)
+    short = scored.where("n > 0").where(F.octet_length("word") <= HELD_BYTES)
     sizes = short.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
     least, held = None, 0
     for power, n in sizes:
@@ -211,19 +221,14 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: bytes, id_column: st
     counts, documents = listed.where("n > 0"), docs.where(learn).count()
     words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = words + documents, kinds + (documents > 0)
-    often = _met_often(counts)
-    pieces = fit_pieces(counts, often, vocabulary)
-    held = {bytes(w): n for w, n in often.select("word", "n").collect()}
-    # One more of the end and of a rare word, so that neither is impossible.
-    parts = math.log(tokens + 2)
-    rest, end = math.log(words - sum(held.values()) + 1) - parts, math.log(documents + 1) - parts
-    lattice = Lattice(pieces, {w: math.log(n) - parts for w, n in held.items()}, rest)
-    scored = stage(word_scores(listed, lattice), "word-scores")
+    # One more of the end and of a new word, so that neither is impossible.
+    less, parts = discount(counts), tokens + 2
+    end = math.log((documents + 1) / parts)
+    scored = stage(word_scores(listed, fit_pieces(counts, vocabulary), less, less * kinds + 1, parts), "word-scores")
 
     # Words met often are added up where the text is read, the others are joined.
-    least = min(held.values(), default=0)
-    near = scored.where(F.col("n") >= least).where(F.octet_length("word") <= HELD_BYTES) if held else scored.limit(0)
-    shared = docs.sparkSession.sparkContext.broadcast({bytes(w): (math.log10(n + 1), s) for w, n, s in near.collect()})
+    near = {bytes(w): (math.log10(n + 1), s) for w, n, s in _met_often(scored).collect()}
+    shared = docs.sparkSession.sparkContext.broadcast(near)
     names = ["row", "doc_id", "n_tokens", "known", "gain", "score", "words", "times"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
     schema = pa.schema(list(zip(names, types)))

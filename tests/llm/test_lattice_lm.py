@@ -53,6 +53,21 @@ def test_base_score_counts_every_word(spark, monkeypatch, held):
         assert r.score < 0 and math.isfinite(r.score)
 
 
+def test_every_word_learned_has_its_own_share_whatever_tasks_hold(spark, monkeypatch):
+    often = " ".join(f"w{i}" for i in range(30))
+    docs = documents(spark, [*[often] * 9, "qzxv qzxv qzxv", "once", "qzxv", "qzxw", "x" * 90, "x" * 90])
+    scores = []
+    for held in (200_000, 20, 0):
+        monkeypatch.setattr(lattice_lm, "HELD_WORDS", held)
+        found = score_texts(docs, F.col("doc_id") < 12, tokenizer_file("piece_bpe_32k.model")).collect()
+        scores.append([r.score for r in sorted(found, key=lambda r: r.doc_id)])
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+    # 270 + 3 + 1 + 1 words and 12 ends are learned; 1 word was seen once, none twice.
+    end, whole = math.log10(13 / 289), math.log10((4 - 1 / 3) / 289)
+    assert scores[0][11] == pytest.approx(end + whole, abs=1e-3)
+    assert scores[0][12] < scores[0][11] - 2
+
+
 def test_nothing_to_learn_from_and_odd_ids(spark):
     docs = documents(spark, [(None, "a b"), (1, "a b"), (1, "a b")])
     found = score_texts(docs, F.lit(None).cast("boolean"), tokenizer_file("piece_bpe_32k.model")).collect()

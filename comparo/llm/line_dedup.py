@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from comparo.functions.staging import stage
 
-RATIO = 0.1
-LEAST_PAGES = 10
+#: Boilerplate can be missing from most of a site's pages, but is on many more
+#: than a line that recurs by chance.
+RATIO = 0.05
+#: Two pages that share a line can as well be versions of one page.
+LEAST_PAGES = 3
 
 
 def _code(value: Column) -> Column:

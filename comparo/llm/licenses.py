@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,19 +27,29 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Notices and opening clauses of common licences, and their labels.
-TEMPLATES = {
+_LATER = "<<beginOptional>> of the License<<endOptional>><<beginOptional>>, or (at your option) any later version<<endOptional>>"
+_GPL = "under the <<beginOptional>>terms of the <<endOptional>>GNU General Public License<<beginOptional>> as published by the Free Software Foundation<<endOptional>><<beginOptional>>, either<<endOptional>>, version"
+
+#: Notices that put a work under a licence, and their labels.
+NOTICES = {
     "Released under the MIT License": "mit",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the <<var;words=1-2>>), to deal in <<var;words=1-3>> without restriction": "mit",
     "Licensed under the Apache License, Version 2.0<<beginOptional>> (the License)<<endOptional>>": "apache-2",
     "<<beginOptional>>This work is <<endOptional>>licensed under <<beginOptional>>the <<endOptional>>CC BY-NC <<var;words=1-2>>": "cc-by-nc",
-    "licensed under the GNU General Public License<<beginOptional>> as published by the Free Software Foundation, either<<endOptional>>, version 3": "gpl-3",
-    "licensed under the GNU General Public License<<beginOptional>> as published by the Free Software Foundation, either<<endOptional>>, version 2": "gpl-2",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd",
-    "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or without fee is hereby granted": "isc",
+    f"licensed {_GPL} 3{_LATER}": "gpl-3",
+    f"licensed {_GPL} 2{_LATER}": "gpl-2",
+    f"redistribute it and/or modify it {_GPL} 3{_LATER}": "gpl-3",
+    f"redistribute it and/or modify it {_GPL} 2{_LATER}": "gpl-2",
     "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
 }
 
+#: Whole licences, from the first condition to the last disclaimer.
+FULL_TEXTS = {
+    files("comparo.llm").joinpath("license_texts", f"{label}.txt").read_text("utf-8"): label
+    for label in ("mit", "apache-2", "gpl-3", "gpl-2", "bsd", "isc", "mpl-2")
+}
+
+TEMPLATES = NOTICES | FULL_TEXTS
+
 _MARKUP = re.compile(r"<<(beginOptional|endOptional|var;words=(\d+)-(\d+))>>")
 
 

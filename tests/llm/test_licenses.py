@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from comparo.llm.licenses import PHRASES, TEMPLATES, Automaton, license_matches
+from comparo.llm.licenses import FULL_TEXTS, PHRASES, TEMPLATES, Automaton, license_matches
 from comparo.llm.text import plain_words
 from tests.llm.helpers import documents, with_clashing_columns
 
@@ -50,3 +50,25 @@ def test_notices_in_documents(spark):
     assert labels == {0: set(), 1: set(), 2: {"apache-2", "cc-by-nc"}, 3: {"gpl-3"}, 4: {"mit"}, 5: set()}
     assert {r.doc_id: (r.n_words, r.covered) for r in out}[4] == (6, 5)
     assert license_matches(documents(spark, []), PHRASES).count() == 0
+
+
+def test_full_texts_count_only_to_their_last_word():
+    automaton = Automaton(TEMPLATES)
+
+    def labels(text):
+        return {automaton.labels[i] for i, _, _ in automaton.matches(plain_words(text.encode()))}
+
+    for markup, label in FULL_TEXTS.items():
+        text = re.sub(r"<<var.*?>>", "the authors", re.sub(r"<<(begin|end)Optional>>", " ", markup))
+        assert label in labels(f"Copyright. {text} int main")
+        words = text.split()
+        assert label not in labels(" ".join(words[:-1]))
+        assert label not in labels(" ".join([*words[:-20], "unless", "sold,", *words[-20:]]))
+
+
+@pytest.mark.parametrize("version", [2, 3])
+def test_standard_notice_of_the_gpl(version):
+    text = f"""you can redistribute it and/or modify it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+    automaton = Automaton(TEMPLATES)
+    assert [automaton.labels[i] for i, *_ in automaton.matches(plain_words(text.encode()))] == [f"gpl-{version}"]

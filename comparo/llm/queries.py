@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from comparo.functions.staging import new_path
 from comparo.llm import quality
+from comparo.llm.alignment import align_texts, with_pair_counts
+from comparo.llm.bpe import decode_ids, encode_texts
 from comparo.llm.decontaminate import benchmark_hits
 from comparo.llm.exact_dedup import exact_duplicates
 from comparo.llm.lattice_lm import score_texts
@@ -117,3 +119,26 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are nearly the same, by fingerprints of four-word shingles?"""
     return near_duplicates(read_table(spark, root, "documents"), shingle=4, max_bits=4)
+
+
+def encoded_and_decoded(spark: SparkSession, root: str) -> DataFrame:
+    """What are each text's token ids, and which text do they stand for?"""
+    vocabulary = tokenizer_file().decode()
+    decoded = decode_ids(encode_texts(read_table(spark, root, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How do the tokens of two vocabularies overlap in each text, and how usual
+    are the pairs?"""
+    docs = read_table(spark, root, "documents")
+    aligned = align_texts(docs, tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -60,6 +60,11 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of GPT-2's alphabet stands for."""
+    return {chr(b): b for b in _PRINTABLE} | {chr(c): b for b, c in _BYTE_ALPHABET.items()}
+
+
 class _Words(BoundedCache):
     """Token ids of lower-case words and runs of marks."""
 

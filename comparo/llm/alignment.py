@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comparo.functions.staging import stage
-from comparo.llm.bpe import codec, grouped
+from comparo.llm.bpe import codec, decoder, grouped
 from comparo.llm.text import arrow_rows
 
 #: Tokens that one place of the pointer vector walks over.
@@ -81,7 +81,7 @@ class Aligner:
 
         self.a, self.b = codec(a_json, True), SentencePieceProcessor(model_proto=b_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.a_side = _Side(self.a.tokens, b"|")
+        self.a_side = _Side(decoder(a_json).tokens, b"|")
         self.b_side = _Side([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], b";")
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, bytes, pa.StructArray]]:
@@ -142,7 +142,7 @@ def align_texts(docs: DataFrame, a_json: str, b_model: bytes, id_column: str = "
         aligner = _aligner(a_json, b_model)
         for b in batches:
             at = 0
-            for texts in grouped(b.column("text").to_pylist()):
+            for texts in grouped(b.column("text")):
                 *counts, groups, links = zip(*aligner.align(texts))
                 offsets = np.cumsum([0, *map(len, links)]).astype(np.int32)
                 yield arrow_rows(schema, [b.column("doc_id").slice(at, len(texts)), *counts, pa.array(groups, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(offsets, pa.concat_arrays(links)).cast(pa.list_(_LINK))])

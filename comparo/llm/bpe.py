@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from comparo.llm.text import arrow_rows, byte_alphabet
 
 #: Characters of texts encoded together; a longer text is encoded alone.
-GROUP_CHARACTERS = 2 << 20
+GROUP_CHARACTERS = 1 << 20
 #: Bytes that the worker process keeps of words already encoded.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 #: Longer words find their pairs by window, not by a minimum over the word.
 LONG_WORD = 256
 _NONE = np.int64(1 << 40)
@@ -59,8 +59,8 @@ def _latin_pattern(spec: dict) -> re.Pattern | None:
 
 
 class Codec:
-    """Encodes and decodes texts as the ``tokenizers`` library does with the
-    same JSON file, without special tokens of its own.
+    """Encodes texts as the ``tokenizers`` library does with the same JSON file,
+    without special tokens of its own.
 
     The file must hold a BPE model over bytes in which every token has one
     spelling, learned after its parts; other files raise ``ValueError``. With
@@ -98,12 +98,6 @@ class Codec:
         self.latin = _latin_pattern(spec)
         self.lower = '"Lowercase"' in json.dumps(spec["normalizer"])
         self.as_bytes = {ord(c): b for c, b in alphabet.items()}
-
-        self.joined_by = "" if spec.get("decoder") else " "
-        tokens = [""] * (max([*vocabulary.values(), *added.values()]) + 1)
-        for text, i in (vocabulary | added).items():
-            tokens[i] = text
-        self.tokens = [t.encode() if self.joined_by else t.translate(self.as_bytes).encode("latin-1") for t in tokens]
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
         self.held = 0
@@ -212,10 +206,22 @@ class Codec:
             self.new, self.held = {}, 0
         return out
 
+
+class Decoder:
+    """The texts that the ids of a JSON file stand for, special tokens included."""
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        ids = spec["model"]["vocab"] | {a["content"]: a["id"] for a in spec["added_tokens"]}
+        # Without a decoder in the file, tokens are shown as they are, with spaces between them.
+        self.between = b"" if spec.get("decoder") else b" "
+        as_bytes = {ord(c): b for c, b in byte_alphabet().items()}
+        self.tokens = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            self.tokens[i] = token.encode() if self.between else token.translate(as_bytes).encode("latin-1")
+
     def decode(self, ids: bytes) -> str:
-        """The text of ids, special tokens included."""
-        joined = self.joined_by.encode().join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
-        return joined.decode("utf-8", "replace")
+        return self.between.join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -224,10 +230,15 @@ def codec(tokenizer_json: str, plain: bool = False) -> Codec:
     return Codec(tokenizer_json, plain)
 
 
-def grouped(texts: list[str | None]) -> Iterator[list[str]]:
+@lru_cache(maxsize=1)
+def decoder(tokenizer_json: str) -> Decoder:
+    return Decoder(tokenizer_json)
+
+
+def grouped(texts: pa.Array) -> Iterator[list[str]]:
     """The texts in order, in groups of bounded length; null becomes empty."""
     group, size = [], 0
-    for text in texts:
+    for text in (t for i in range(0, len(texts), 100) for t in texts.slice(i, 100).to_pylist()):
         if group and size + len(text or "") > GROUP_CHARACTERS:
             yield group
             group, size = [], 0
@@ -246,7 +257,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
         encoder = codec(tokenizer_json)
         for b in batches:
             at = 0
-            for texts in grouped(b.column("text").to_pylist()):
+            for texts in grouped(b.column("text")):
                 yield arrow_rows(schema, [b.column("doc_id").slice(at, len(texts)), encoder.encode(texts)])
                 at += len(texts)
 
@@ -260,8 +271,8 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("text", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = codec(tokenizer_json)
-        for b in batches:
-            yield arrow_rows(schema, [b.column("doc_id"), b.column("ids"), [decoder.decode(i or b"") for i in b.column("ids").to_pylist()]])
+        tokens = decoder(tokenizer_json)
+        for b in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
+            yield arrow_rows(schema, [b.column("doc_id"), b.column("ids"), [tokens.decode(i or b"") for i in b.column("ids").to_pylist()]])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from comparo.config import ANALYSIS, SCORING
+from comparo.config import ANALYSIS, REGISTRY_COLUMNS, SCORING
 from comparo.functions.staging import new_path, stage
 from comparo.operators import cleaning, ingest, market, scoring, streets
 from comparo.plans import economics
+from comparo.sources.registry import header_is_complete, list_registry_folder, read_registry_lines
 from comparo.sources.tables import read_listing_store, read_lots, read_table
 from comparo.sources.writers import append_listings, export_scored, read_report, write_report, write_sales, write_table
 
@@ -77,6 +78,20 @@ def publish_reports(spark: SparkSession, root: str, out: str | None = None) -> D
     return reduce(DataFrame.unionByName, written)
 
 
+def run_registry_landing(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Land the yearly district CSV files of ``folder`` as one table,
+    ``{out}/lots``, and return it: one row per line, with its file and number.
+    Files that lack a registry column give no rows; ``{out}/skipped_files``
+    names them with their first line. A second run replaces both tables."""
+    listing = stage(list_registry_folder(spark, folder), "registry-listing")
+    complete = F.coalesce(header_is_complete(F.col("first_line")), F.lit(False))
+    write_table(listing.where(~complete).select("file_name", "size_bytes", "first_line"), f"{out}/skipped_files")
+    headers = {f.path: f.first_line for f in listing.where(complete).select("path", "first_line").collect()}
+    lines = read_registry_lines(spark, headers).withColumnRenamed("source_file", "file_name")
+    write_table(lines.select("file_name", "line_no", *REGISTRY_COLUMNS), f"{out}/lots")
+    return spark.read.parquet(f"{out}/lots")
+
+
 def run_scoring_export(spark: SparkSession, root: str, out: str, as_of=None) -> None:
     """Score every stored listing and write the documents and the manifest."""
     listings = read_listing_store(spark, root)

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from comparo.config import REGISTRY_COLUMNS
 from comparo.operators.cleaning import clean_sales
 from comparo.operators.scoring import export_columns, scored_listings, scored_manifest
+from comparo.plans.jobs import run_registry_landing
 from comparo.sources.registry import list_registry_folder, read_lots_csv, read_lots_tolerant
 from comparo.sources.writers import export_scored, write_sales
 from tests.helpers import listings, lots
 
 
 def _csv(path, header, rows):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as f:
         f.write(",".join(header) + "\n")
         for r in rows:
@@ -56,6 +58,30 @@ def test_csv_lines_keep_their_order_over_many_splits(spark, scratch):
     assert lines == [f"{year}-{i:04}" for year in (2024, 2025) for i in range(400)]
 
 
+def test_landed_files_keep_texts_and_name_what_was_skipped(spark, scratch):
+    columns = [*reversed(REGISTRY_COLUMNS), "extra"]
+    streets = ["  rue d'Été, 5 ", 'PLACE ""DU"" PUITS', "", None]
+    lines = []
+    for i, street in enumerate(streets):
+        row = _row(f"S{i}", 0.1 + i, 50, None if street is None else f'"{street}"')
+        lines.append([{**row, "extra": "x"}[c] for c in columns])
+    _csv(f"{scratch}/in/dvf_75103_2024.csv", columns, [*lines, lines[0]])
+    _csv(f"{scratch}/in/dvf_75104_2024.csv", REGISTRY_COLUMNS, [])
+    _csv(f"{scratch}/in/dvf_75105_2024.csv", REGISTRY_COLUMNS[:-1], [["x"] * 10] * 50)
+    open(f"{scratch}/in/dvf_75106_2024.csv", "w").close()
+    for _ in range(2):  # the second run replaces the first
+        landed = run_registry_landing(spark, f"{scratch}/in", f"{scratch}/out").orderBy("file_name", "line_no").collect()
+        assert [(r.file_name, r.line_no) for r in landed] == [("dvf_75103_2024.csv", i) for i in range(1, 6)]
+        assert [r.adresse_nom_voie for r in landed] == ["  rue d'Été, 5 ", 'PLACE "DU" PUITS', None, None, "  rue d'Été, 5 "]
+        assert [r.valeur_fonciere for r in landed] == [0.1, 1.1, 2.1, 3.1, 0.1]
+        skipped = spark.read.parquet(f"{scratch}/out/skipped_files").orderBy("file_name").collect()
+        assert [r.file_name for r in skipped] == ["dvf_75105_2024.csv", "dvf_75106_2024.csv"]
+
+
+def test_an_empty_registry_folder_lands_no_lines(spark, scratch):
+    assert run_registry_landing(spark, scratch, f"{scratch}/out").count() == 0
+
+
 def test_tolerant_reader_skips_tiny_and_headerless_files(spark, scratch):
     cols = list(REGISTRY_COLUMNS)
     a = _row("A", 500000, 50, "RUE A" + " " * 200)

@@ -13,13 +13,20 @@ for.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comparo.functions.exprs import beside
 from comparo.functions.staging import stage
 
+#: The sketch's ranks are off by at most one in so many.
+SKETCH_ACCURACY = 10_000
+#: A bracket reaches this share of all ranks to both sides of a quantile.
+BRACKET = 0.002
+#: Smaller groups are all inside: there the share is less than two ranks.
+SMALL_GROUP = 1_000
+
 _PID = "_rk_pid"
 _MID = "_rk_mid"
 
@@ -95,7 +102,6 @@ def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     specs: Sequence[tuple[str, str, float]],
-    partitions: int | None = None,
     extra: Sequence[Column] = (),
     with_count: bool = False,
 ) -> DataFrame:
@@ -108,52 +114,60 @@ def exact_quantiles(
     skipped per column; rows with a null key are dropped. Returns one row per
     group, with one column per spec.
 
-    Equal values are counted first, so a popular value is one row. The counted
-    values are range-partitioned on (group, value), which spreads a large group
-    over many tasks, and the wanted positions are looked up in running counts.
+    A sketch first brackets each wanted position between two values. Then the
+    values inside the brackets are counted one by one, and those between
+    brackets only together, so that a few of a thousand values are sorted. One
+    row per group is broadcast: use this for a bounded number of groups.
     """
-    keys = list(keys)
+    group = list(keys) or ["_q_all"]
     columns = list(dict.fromkeys(c for _, c, _ in specs))
     for k in keys:
         df = df.where(F.col(k).isNotNull())
     values = [(c, F.col(c).cast("double")) for c in columns]
-    base = stage(df.select(*keys, *[F.when(~F.isnan(v), v).alias(c) for c, v in values]), "quantile-input")
-
-    stacked = base.select(*keys, F.explode(F.array(*[F.struct(F.lit(i).alias("m"), F.col(c).alias("x")) for i, c in enumerate(columns)])).alias("_q"))
-    group = [*keys, "_q_m"]
-    counted = stacked.select(*keys, F.col("_q.m").alias("_q_m"), F.col("_q.x").alias("_q_x")).where("_q_x IS NOT NULL").groupBy(*group, "_q_x").agg(F.count(F.lit(1)).alias("_q_c"))
-    ranged = counted.repartitionByRange(_partitions(df, partitions), *group, "_q_x").withColumn(_PID, F.spark_partition_id())
-    up_to = Window.partitionBy(_PID, *group).orderBy("_q_x").rowsBetween(Window.unboundedPreceding, 0)
-    ranged = stage(ranged.withColumn("_q_end", F.sum("_q_c").over(up_to)), "quantile-values")
-
-    # One row per task and group: its number of values and those in earlier tasks.
-    blocks = ranged.groupBy(_PID, *group).agg(F.sum("_q_c").alias("_q_n"))
-    earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("*", F.coalesce(F.sum("_q_n").over(earlier), F.lit(0)).alias("_q_before"), F.sum("_q_n").over(Window.partitionBy(*group)).alias("_q_all"))
-    wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(columns.index(c)).alias("m"), F.lit(float(q)).alias("q")) for name, c, q in specs])
-    at = (F.col("_q_all") - 1) * F.col("_w.q")
-    low = F.floor(at)
-    sides = F.array(low + 1, F.least(low + 2, F.col("_q_all")))
-    places = (
-        blocks.select("*", F.explode(wanted).alias("_w"))
-        .where("_w.m = _q_m")
-        .select(_PID, *group, "_q_before", "_q_n", F.col("_w.name").alias("_q_name"), (at - low).alias("_q_t"), F.posexplode(sides).alias("_q_side", "_q_r"))
-        .where("_q_r > _q_before AND _q_r <= _q_before + _q_n")
-        .withColumn("_q_r", F.col("_q_r") - F.col("_q_before"))
-        .drop("_q_before", "_q_n")
-    )
-    found = ranged.join(places, [_PID, *group]).where("_q_r <= _q_end AND _q_r > _q_end - _q_c")
-
-    def side(i: int) -> Column:
-        return F.max(F.when(F.col("_q_side") == i, F.col("_q_x")))
-
-    valued = found.groupBy(*keys, "_q_name").agg(_lerp(side(0), side(1), F.max("_q_t")).alias("_q_v"))
-    quantiles = [F.max(F.when(F.col("_q_name") == name, F.col("_q_v"))).alias(name) for name, _, _ in specs]
-    extra = list(extra) + ([F.count(F.lit(1)).alias("n")] if with_count else [])
-    if not keys:
-        return beside(base.agg(*extra), valued.agg(*quantiles)) if extra else valued.agg(*quantiles)
-    groups = base.groupBy(*keys).agg(*extra) if extra else base.select(*keys).distinct()
-    return groups.join(valued.groupBy(*keys).agg(*quantiles), keys, "left")
+    base = df.select(*keys, *([] if keys else [F.lit(0).alias("_q_all")]), *[F.when(~F.isnan(v), v).alias(c) for c, v in values])
+
+    wanted = {c: sorted({q for _, of, q in specs if of == c}) for c in columns}
+    sketches = [
+        F.percentile_approx(c, [min(max(q + side * BRACKET, 0.0), 1.0) for q in wanted[c] for side in (-1, 1)], SKETCH_ACCURACY).alias(f"_q_b{i}")
+        for i, c in enumerate(columns)
+    ]
+    sizes = [F.count(c).alias(f"_q_n{i}") for i, c in enumerate(columns)]
+    stats = base.groupBy(*group).agg(*extra, *([F.count(F.lit(1)).alias("n")] if with_count else []), *sketches, *sizes)
+    names = [c for c in stats.columns if c not in group and not c.startswith("_q_")]
+    # The groups' aggregates go along with their few counted values, so the rows are read twice, not three times.
+    own = [f"_q_s{i}" for i in range(len(names))]
+    stats = stats.withColumnsRenamed(dict(zip(names, own)))
+
+    def placed(i: int, c: str) -> Column:
+        """A value inside a bracket as itself, another as the bracket below it."""
+        x, all_inside = F.col(c), F.col(f"_q_n{i}") < SMALL_GROUP
+        brackets = [(F.col(f"_q_b{i}")[2 * j], F.col(f"_q_b{i}")[2 * j + 1]) for j in range(len(wanted[c]))]
+        inside = reduce(Column.__or__, [x.between(low, high) for low, high in brackets], all_inside)
+        below = F.greatest(F.lit(float("-inf")), *[F.when(high < x, high) for _, high in brackets])
+        return F.struct(F.lit(i).alias("m"), F.when(inside, x).otherwise(below).alias("x"), (~inside).alias("between"), F.col(f"_q_n{i}").alias("all"), x.isNotNull().alias("known"))
+
+    stacked = base.join(F.broadcast(stats), group).select(*group, *own, F.explode(F.array(*[placed(i, c) for i, c in enumerate(columns)])).alias("_q"))
+    counted = stacked.groupBy(*group, *own, "_q.m", "_q.all", "_q.x", "_q.between").agg(F.count_if("_q.known").alias("_q_c"))
+    up_to = Window.partitionBy(*group, "m").orderBy("x", "between").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_q_end", F.sum("_q_c").over(up_to))
+
+    value = F.when(F.col("between"), F.raise_error(F.lit("A quantile lies outside its bracket")).cast("double")).otherwise(F.col("x"))
+
+    def quantile(c: str, q: float) -> Column:
+        at = (F.col("all") - 1) * F.lit(float(q))
+        low = F.floor(at)
+
+        def ranked_at(r: Column) -> Column:
+            return F.max(F.when((F.col("m") == columns.index(c)) & (r <= F.col("_q_end")) & (r > F.col("_q_end") - F.col("_q_c")), value))
+
+        part = F.max(F.when(F.col("m") == columns.index(c), at - low))
+        return _lerp(ranked_at(low + 1), ranked_at(F.least(low + 2, F.col("all"))), part)
+
+    found = ranked.groupBy(*group, *own).agg(*[quantile(c, q).alias(name) for name, c, q in specs]).withColumnsRenamed(dict(zip(own, names)))
+    if keys:
+        return found
+    # One row even without any value.
+    return found.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) if with_count and c == "n" else F.max(c).alias(c) for c in found.columns if c != "_q_all"])
 
 
 def prefix_sum(

@@ -109,9 +109,8 @@ def street_keyword_comps(sales: DataFrame, rules: DataFrame, arr: str = HOT_DIST
     )
 
 
-def street_comps(sales: DataFrame, pattern: str) -> DataFrame:
-    """Sales whose normalised street matches a regular expression, cheapest first."""
-    hits = sales.where(street_key().rlike(pattern))
-    return hits.select(
-        "date_mutation", "numero", "adresse", "surface", "valeur_fonciere", "eur_per_m2", "id_mutation"
-    ).orderBy("eur_per_m2", "id_mutation")
+def street_pattern_sales(sales: DataFrame, pattern: str = r"(^| )SAL") -> DataFrame:
+    """Sales of all districts in whose upper-case street name a regular
+    expression is found. The default finds words that begin with SAL."""
+    found = sales.withColumn("street", street_key()).where(F.col("street").rlike(pattern))
+    return found.select("arr", "id_mutation", "date_mutation", "numero", "street", "surface", "valeur_fonciere", "eur_per_m2")

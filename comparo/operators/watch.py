@@ -12,6 +12,8 @@ from comparo.operators.scoring import SCORE_COLUMNS, scored_listings
 
 #: Ratio between the edges of a price or surface step in the repost search.
 _STEP = 1.05
+#: What a new valuation of the whole store reports of each row.
+RESCORED_COLUMNS = [c for c in SCORE_COLUMNS if c not in ("batch_id", "pos", "id", "dvf_arr_n", "dvf_band_p25", "dvf_band_p75")]
 
 
 def listing_price_changes(candidate_files: DataFrame, store: DataFrame) -> DataFrame:
@@ -92,5 +94,4 @@ def ingest_and_rescore(candidate_files: DataFrame, store: DataFrame, sales: Data
     added = labelled.where("status = 'new'").select(
         F.lit("added").alias("origin"), "file_name", "batch_id", "pos", *[ingest.typed_member(F.col("elem"), n, t).alias(n) for n, t in inputs.items()]
     )
-    values = [c for c in SCORE_COLUMNS if c not in ("batch_id", "pos", "id", "dvf_arr_n", "dvf_band_p25", "dvf_band_p75")]
-    return scored_listings(stored.unionByName(added), sales).select("origin", "file_name", "batch_id", "pos", "id", "arr", *values)
+    return scored_listings(stored.unionByName(added), sales).select("origin", "file_name", "batch_id", "pos", "id", "arr", *RESCORED_COLUMNS)

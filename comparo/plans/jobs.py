@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from comparo.config import ANALYSIS, REGISTRY_COLUMNS, SCORING
-from comparo.functions.staging import new_path, stage
-from comparo.operators import cleaning, ingest, market, scoring, streets
+from comparo.functions.staging import new_path, shared_folder, stage
+from comparo.operators import cleaning, documents, ingest, market, scoring, streets, watch
 from comparo.plans import economics
 from comparo.sources.registry import header_is_complete, list_registry_folder, read_registry_lines
 from comparo.sources.tables import read_listing_store, read_lots, read_table
-from comparo.sources.writers import append_listings, export_scored, read_report, write_report, write_sales, write_table
+from comparo.sources.writers import append_listings, export_scored, read_report, write_documents, write_report, write_sales, write_table
 
 
 def run_market_analysis(spark: SparkSession, root: str, out: str) -> None:
@@ -100,6 +100,44 @@ def run_scoring_export(spark: SparkSession, root: str, out: str, as_of=None) ->
     export_scored(scoring.export_columns(scored), scoring.scored_manifest(listings, sales, as_of), out)
 
 
+def run_ingest_and_rescore(spark: SparkSession, candidate_files: DataFrame, sales: DataFrame, store_path: str, out: str, dry_run: bool = False) -> DataFrame:
+    """Append accepted uploads to the store at ``store_path``, value the whole
+    store anew and write it to ``{out}/listings`` as JSON documents that keep
+    every member. Unreadable files are set aside in ``{out}/quarantine``.
+
+    Returns the valued rows, each with its ``origin``. A second run adds nothing;
+    a dry run writes nothing and returns what a run would."""
+    store = spark.read.option("mergeSchema", True).parquet(store_path)
+    if dry_run:
+        return watch.ingest_and_rescore(candidate_files, store, sales)
+    run_ingest(spark, candidate_files, store_path, f"{out}/quarantine", shared_folder(spark))
+    store = spark.read.option("mergeSchema", True).parquet(store_path)
+    scored = stage(scoring.scored_listings(store, sales), "rescored")
+    write_documents(documents.scored_documents(scored, store.columns), f"{out}/listings")
+    file_name = F.col("file_name") if "file_name" in store.columns else F.lit(None).cast("string")
+    return scored.select(
+        F.when(file_name.isNull(), "stored").otherwise("added").alias("origin"), F.coalesce(file_name, F.lit("")).alias("file_name"),
+        F.col("batch_id").cast("long").alias("batch_id"), F.col("pos").cast("int").alias("pos"), "id", "arr", *watch.RESCORED_COLUMNS,
+    )
+
+
+def ingest_and_rescore(spark: SparkSession, root: str) -> DataFrame:
+    """The job on a copy of the given store, which itself stays as it is."""
+    store_path = new_path(spark, "listing-store")
+    read_listing_store(spark, root).write.parquet(store_path)
+    sales = cleaning.clean_sales(read_lots(spark, root), SCORING)
+    return run_ingest_and_rescore(spark, read_table(spark, root, "candidate_files"), sales, store_path, new_path(spark, "rescored"))
+
+
+def uploaded_listing_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The uploaded listings' documents, written as JSON Lines and returned with
+    what they hold."""
+    sales = cleaning.clean_sales(read_lots(spark, root), SCORING)
+    found = stage(documents.uploaded_listing_documents(read_table(spark, root, "candidate_files"), sales), "uploaded-documents")
+    write_documents(found, new_path(spark, "documents"))
+    return found
+
+
 @dataclass(frozen=True)
 class IngestResult:
     candidates: int

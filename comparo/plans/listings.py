@@ -92,10 +92,6 @@ def verdict_changes(spark: SparkSession, root: str) -> DataFrame:
     return watch.verdict_changes(read_listing_store(spark, root), read_lots(spark, root), lambda lots: clean_sales(lots, SCORING))
 
 
-def ingest_and_rescore(spark: SparkSession, root: str) -> DataFrame:
-    return watch.ingest_and_rescore(read_table(spark, root, "candidate_files"), read_listing_store(spark, root), scoring_sales(spark, root))
-
-
 def price_position(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """For each listing, the percent of its district's sales strictly below
     and strictly above its asking unit price.

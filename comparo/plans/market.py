@@ -138,3 +138,7 @@ def sale_price_model(spark: SparkSession, root: str, model_path: str | None = No
     """Predict the latest year's prices from earlier sales. The fitted model is
     saved to ``model_path``, or else to a new path in the shared folder."""
     return valuation.predict_latest_year(analysis_sales(spark, root), model_path or new_path(spark, "price-model"))
+
+
+def street_pattern_sales(spark: SparkSession, root: str) -> DataFrame:
+    return streets.street_pattern_sales(analysis_sales(spark, root))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comparo.operators.ingest import array_items
+
 LISTING_SCHEMA = (
     "id string, arr string, arr_name string, price_eur double, surface_m2 double, source string, url string, "
     "title string, neighborhood string, street string, image string, bedrooms int, pieces int, floor int, "
@@ -16,8 +18,14 @@ LISTING_SCHEMA = (
 
 def read_listings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A listing store written as JSON (one array per file with
-    ``multi_line``, or JSON Lines), read with the listing schema."""
-    return spark.read.schema(LISTING_SCHEMA).option("multiLine", multi_line).json(path)
+    ``multi_line``, or JSON Lines), read with the listing schema. ``raw_json``
+    keeps each listing whole, members outside the schema included."""
+    texts = spark.read.text(path, wholetext=multi_line)
+    if multi_line:
+        elements = texts.select(F.explode(array_items(F.col("value"))).alias("elem")).select(F.to_json("elem").alias("raw_json"))
+    else:
+        elements = texts.where("trim(value) != ''").select(F.col("value").alias("raw_json"))
+    return elements.select(F.from_json("raw_json", LISTING_SCHEMA).alias("l"), "raw_json").select("l.*", "raw_json")
 
 
 def read_upload_folder(spark: SparkSession, path: str, batch_of_file=None) -> DataFrame:

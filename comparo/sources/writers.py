@@ -50,6 +50,11 @@ def export_scored(documents: DataFrame, manifest: DataFrame, path: str) -> None:
     manifest.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(f"{base}/manifest")
 
 
+def write_documents(documents: DataFrame, path: str) -> None:
+    """Overwrite a folder with the ``document`` texts as JSON Lines."""
+    documents.select("document").write.mode("overwrite").text(path)
+
+
 def append_listings(delta: DataFrame, store_path: str, staging_root: str, dry_run: bool = False) -> int:
     """Append accepted listings to the store and return how many were added.
 

@@ -144,4 +144,5 @@ def test_upload_folder_and_json_store(spark, scratch):
     with open(f"{scratch}/store.json", "w", encoding="utf-8") as f:
         json.dump([{"id": "a", "arr": "75103", "title": "Élégant", "features": ["cave"], "extra": 1}, {"id": "b"}], f)
     store = read_listings(spark, f"{scratch}/store.json").collect()
+    assert json.loads(store[0]["raw_json"])["extra"] == 1
     assert [r["id"] for r in store] == ["a", "b"] and store[0]["title"] == "Élégant" and store[0]["features"] == ["cave"]

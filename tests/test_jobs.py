@@ -3,9 +3,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from comparo.plans.jobs import publish_reports, run_ingest, run_market_analysis, run_scoring_export
+from comparo.config import SCORING
+from comparo.operators.cleaning import clean_sales
+from comparo.operators.documents import uploaded_listing_documents
+from comparo.plans.jobs import publish_reports, run_ingest, run_ingest_and_rescore, run_market_analysis, run_scoring_export
 from comparo.sources.writers import read_report, write_report
-from tests.helpers import listings
+from tests.helpers import listings, lots
 
 # Candidate listings are made up for the test.
 OK = {"id": "J-1", "arr": "75103", "arr_name": "Paris 3rd", "price_eur": 900_000, "surface_m2": 90,
@@ -50,6 +53,47 @@ def test_ingest_dry_run_then_run_then_rerun(spark, scratch):
     assert json.loads(row["raw_json"])["keys_with"] == "the caretaker"
 
 
+def _documents(path):
+    names = sorted(n for n in os.listdir(path) if n.startswith("part"))
+    return [json.loads(line) for n in names for line in open(f"{path}/{n}", encoding="utf-8")]
+
+
+def test_ingest_scoring_and_export_in_one_run(spark, scratch):
+    store = f"{scratch}/store"
+    listings(spark, [{"id": "S-1", "arr": "75103", "price_eur": 2_000_000.0, "surface_m2": 100.0, "title": "Été"}]).write.parquet(store)
+    upload = {**OK, "verdict": "mine", "zone": {"a": [1, None, "é"]}, "notes": None}
+    files = spark.createDataFrame([("a.json", 1, json.dumps([upload, {**OK, "id": "S-1"}, 7])), ("b.json", 2, "[oops")], "file_name string, batch_id long, body string")
+    files = files.withColumn("received_at", F.current_timestamp())
+    sales = clean_sales(lots(spark, [("A", 1_000_000.0, "Appartement", 100.0)]), SCORING)
+    args = (spark, files, sales, store, f"{scratch}/out")
+    expected = [("added", "a.json", 1, 0, "J-1", "in-band"), ("stored", "", 0, 0, "S-1", "overpriced")]
+
+    def rows(df):
+        return sorted(map(tuple, df.select("origin", "file_name", "batch_id", "pos", "id", "verdict").collect()))
+
+    assert rows(run_ingest_and_rescore(*args, dry_run=True)) == expected
+    assert spark.read.parquet(store).count() == 1 and not os.path.exists(f"{scratch}/out")
+    for _ in range(2):  # the second run adds nothing
+        assert rows(run_ingest_and_rescore(*args)) == expected
+        assert spark.read.parquet(store).count() == 2 and spark.read.parquet(f"{scratch}/out/quarantine").count() == 1
+        added, stored = sorted(_documents(f"{scratch}/out/listings"), key=lambda d: d["id"])
+        assert {n: added[n] for n in upload if n not in ("url", "verdict")} == {n: v for n, v in upload.items() if n not in ("url", "verdict")}
+        assert (added["verdict"], stored["verdict"], stored["title"], stored["floor"]) == ("in-band", "overpriced", "Été", None)
+
+
+def test_uploaded_documents_keep_every_member(spark):
+    element = {**OK, "verdict": "mine", "dvf_arr_n": "x", "zone": {"a": [1, None, "é"]}, "empty": "", "none": None, "needs_data": "yes"}
+    body = json.dumps([3, element])[:-2] + ', "twice": 1, "twice": 2.50}]'
+    files = spark.createDataFrame([("a.json", 1, body)] * 2, "file_name string, batch_id long, body string").withColumn("received_at", F.current_timestamp())
+    sales = clean_sales(lots(spark, [("A", 1_000_000.0, "Appartement", 100.0)]), SCORING)
+    r, = uploaded_listing_documents(files, sales).collect()
+    values = {"price_per_m2": 10_000, "dvf_arr_median": 10_000, "dvf_arr_n": 1, "dvf_band_label": "80-120", "dvf_band_median": 10_000,
+              "dvf_band_p25": 10_000, "dvf_band_p75": 10_000, "dvf_band_n": 1, "verdict": "in-band", "premium_vs_median_pct": 0.0}
+    found = json.loads(r["document"])
+    assert found | {"dvf_band_label": "80-120"} == {**element, "twice": 2.5, **values}
+    assert r["kept_names"] == sorted([*element, "twice"]) and (r["pos"], r["verdict"], r["premium_vs_median_pct"]) == (1, "in-band", 0.0)
+
+
 def test_reports_are_replaced_and_read_back(spark, data_dir, scratch):
     for _ in range(2):
         got = {r["report"]: r for r in publish_reports(spark, f"{data_dir}/sf0.001", f"{scratch}/reports").collect()}

@@ -1,6 +1,7 @@
 """Exact duplicates, found by digest and confirmed by full content.
 
-Only texts whose digest occurs more than once are compared. They are combined
+Only texts whose digest occurs more than once are compared: a bitmap of these
+digests stops the others before they leave their task. Equal texts are combined
 within each input task first, then in salted groups of each digest, then over
 the salts; every one of these steps groups by the text itself. A text that a
 third of all rows repeat therefore reaches the last step as a few rows.
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,9 @@ from comparo.llm.text import arrow_rows
 SALTS = 32
 #: Characters of distinct texts that a task holds to combine its own copies.
 HELD_CHARACTERS = 128 << 20
+#: Bits of the bitmap of repeated digests, 16 MB at any size of the input. Texts
+#: that share a bit by chance are compared as well, and found to be alone.
+BITMAP_BITS = 1 << 27
 
 
 def one_space(text: Column) -> Column:
@@ -32,8 +37,25 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _combine_locally(rows: DataFrame) -> DataFrame:
-    """One row per distinct text of an input task: its smallest id and count."""
+def _bit(digest: str) -> Column:
+    """The place of a digest in the bitmap, counted from 1."""
+    return F.pmod(F.xxhash64(digest), F.lit(BITMAP_BITS)) + 1
+
+
+def _repeated_digests(listed: DataFrame) -> np.ndarray:
+    """The bytes of a bitmap of all digests that occur more than once."""
+    bits = listed.groupBy("digest").count().where("count > 1").select(_bit("digest").alias("bit"))
+    parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow()
+    bitmap = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
+    for part, content in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist()):
+        bitmap[part - 1] = np.frombuffer(content, np.uint8)
+    return bitmap.ravel()
+
+
+def _combine_locally(rows: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """One row per distinct text of an input task whose digest is in the bitmap:
+    its smallest id and count."""
+    shared = rows.sparkSession.sparkContext.broadcast(repeated)
     schema = pa.schema([("digest", pa.binary()), ("text", pa.string()), ("salt", pa.int32()), ("first", pa.int64()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,6 +70,8 @@ def _combine_locally(rows: DataFrame) -> DataFrame:
                 yield arrow_rows(schema, [[k[0] for k, _ in part], [k[1] for k, _ in part], [salt] * len(part), [v[0] for _, v in part], [v[1] for _, v in part]])
 
         for b in batches:
+            bit = b.column("bit").to_numpy() - 1
+            b = b.filter(pa.array((shared.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
             for doc, digest, text in zip(*(b.column(c).to_pylist() for c in ("doc_id", "digest", "text"))):
                 group = groups.get((digest, text))
                 if group is None:
@@ -61,7 +85,13 @@ def _combine_locally(rows: DataFrame) -> DataFrame:
                 groups, held = {}, 0
         yield from combined()
 
-    return rows.mapInArrow(run, "digest binary, text string, salt int, first long, n long")
+    return rows.withColumn("bit", _bit("digest")).mapInArrow(run, "digest binary, text string, salt int, first long, n long")
+
+
+def merge_copies(candidates: DataFrame) -> DataFrame:
+    """``(digest, text, keep_id, group_size)`` from rows combined by task."""
+    salted = candidates.groupBy("digest", "text", "salt").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
+    return salted.groupBy("digest", "text").agg(F.min("first").alias("keep_id"), F.sum("n").alias("group_size"))
 
 
 def exact_duplicates(
@@ -78,11 +108,7 @@ def exact_duplicates(
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")).withColumn("digest", digest(F.col("text")))
     # The digests alone tell which texts need comparing.
     listed = stage(rows.select("doc_id", "digest"), "digests")
-    repeated = stage(listed.groupBy("digest").count().where("count > 1").select("digest"), "repeated")
-    candidates = _combine_locally(rows).join(repeated, "digest", "left_semi")
-    salted = candidates.groupBy("digest", "text", "salt").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
-    equal = salted.groupBy("digest", "text").agg(F.min("first").alias("keep_id"), F.sum("n").alias("group_size"))
-    equal = stage(equal, "equal-texts")
+    equal = stage(merge_copies(_combine_locally(rows, _repeated_digests(listed))), "equal-texts")
 
     clashing = stage(equal.groupBy("digest").count().where("count > 1").select("digest"), "clashes")
     one_text = equal.drop("text").join(clashing, "digest", "left_anti")

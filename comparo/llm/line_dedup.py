@@ -16,6 +16,12 @@ from comparo.functions.staging import stage
 RATIO = 0.05
 #: Two pages that share a line can as well be versions of one page.
 LEAST_PAGES = 3
+#: Lines this short recur by chance, in program code for one: they are
+#: boilerplate only on more than this share of the pages.
+SHORT_LINE, SHORT_RATIO = 5, 0.5
+#: One word with a mark that opens or goes on: ``else:``, ``return;``.
+_CODE_WORD = r"^\s*\S*[:;{(\[,]\s*$"
+_WHITE = " \t\n\r\f\v"
 
 
 def _code(value: Column) -> Column:
@@ -25,7 +31,7 @@ def _code(value: Column) -> Column:
 
 def _line_code(line: Column) -> Column:
     """White space around a line doesn't tell it from another."""
-    return _code(F.trim(line))
+    return _code(F.btrim(line, F.lit(_WHITE)))
 
 
 def boilerplate_lines(docs: DataFrame, site: Column, text: Column, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
@@ -35,13 +41,18 @@ def boilerplate_lines(docs: DataFrame, site: Column, text: Column, ratio: float
     and on ``least_pages`` at least. Pages with equal texts count as one, so
     that a much-copied page is not mistaken for boilerplate. At most
     ``1 / ratio`` times the lines of an average page can qualify on a site.
+    Lines without letters structure a text and are never boilerplate: empty
+    ones, rules, closing brackets. Nor are single words of program code.
     """
     pages = docs.select(F.coalesce(site, F.lit("")).alias("site"), _code(F.coalesce(text, F.lit(""))).alias("page"), text.alias("text"))
     # Copies of a page have the same lines, so `distinct` folds them as well.
-    lines = pages.select("site", "page", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where("trim(line) != ''")
-    per_line = lines.select("site", "page", _line_code(F.col("line")).alias("line")).distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line"))
+    lines = pages.select("site", "page", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.col("line").rlike(r"\p{L}") & ~F.col("line").rlike(_CODE_WORD))
+    short = F.length(F.btrim("line", F.lit(_WHITE))) <= SHORT_LINE
+    per_line = lines.select("site", "page", short.alias("short"), _line_code(F.col("line")).alias("line")).distinct()
+    per_line = per_line.groupBy("site", "short", "line").agg(F.count(F.lit(1)).alias("with_line"))
     per_site = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("all_pages"))
-    often = per_line.where(F.col("with_line") >= least_pages).join(per_site, "site").where(F.col("with_line") > ratio * F.col("all_pages"))
+    often = per_line.where(F.col("with_line") >= least_pages).join(per_site, "site")
+    often = often.where(F.col("with_line") > F.when(F.col("short"), max(ratio, SHORT_RATIO)).otherwise(ratio) * F.col("all_pages"))
     return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comparo.functions.staging import spread, stage
+from comparo.llm.bpe import codec, grouped
 from comparo.llm.storage import open_file, write_file
-from comparo.llm.text import arrow_rows, encoder, utf8
+from comparo.llm.text import arrow_rows
 
 MAGIC = b"WAVELET1"
 #: Tokens after which a task closes a shard and starts the next.
@@ -165,7 +166,7 @@ def write_shards(
     schema = pa.schema([("task", pa.int64()), ("part", pa.int64()), ("path", pa.string()), ("tokens", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, task = encoder(tokenizer_json).ids, np.array([end_id], "<u4"), TaskContext.get().partitionId()
+        encode, end, task = codec(tokenizer_json).encode, np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         doc_ids, arrays, tokens, part = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
@@ -173,8 +174,9 @@ def write_shards(
             return arrow_rows(schema, [[task], [part], [write_file(folder, f"{task:06d}-{part:04d}.wavelet", content)], [tokens]])
 
         for b in batches:
-            for doc_id, text in zip(b.column("doc_id").to_pylist(), utf8(b.column("text"))):
-                ids = np.concatenate((encode(text), end))
+            encoded = (ids for texts in grouped(b.column("text")) for ids in encode(texts))
+            for doc_id, content in zip(b.column("doc_id").to_pylist(), encoded):
+                ids = np.frombuffer(content + end, "<u4")
                 doc_ids.append(doc_id)
                 arrays.append(ids)
                 tokens += len(ids)

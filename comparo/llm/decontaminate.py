@@ -13,6 +13,7 @@ Candidates are then confirmed by counting shingles exactly.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -25,7 +26,14 @@ from pyspark.sql import functions as F
 
 from comparo.llm.text import arrow_rows, plain_words, utf8
 
+#: Punctuation outside ASCII, in UTF-8: of Latin-1, general, CJK and full width.
+_MARKS = re.compile(rb"\xc2[\x80-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0]")
+#: Characters of scripts without spaces between words: Thai, kana and ideographs.
+_UNSPACED = re.compile(rb"\xe0[\xb8\xb9][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}")
+
 SHINGLE = 5
+#: One or two words can't be told from everyday phrases.
+LEAST_WORDS = 3
 CONTAINMENT = 0.8
 #: UTF-8 bytes of benchmark text that a task searches for at once. A larger
 #: benchmark is searched in several passes over the documents.
@@ -35,38 +43,48 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: bytes) -> list[bytes]:
-    """Words in lower case, without ASCII punctuation."""
-    return plain_words(text.decode("utf-8", "replace").lower().encode())
+    """Words in lower case, without punctuation. In scripts that don't put
+    spaces between words, each character is a word."""
+    if not text.isascii():
+        text = text.decode("utf-8", "replace").lower().encode()
+        text = _UNSPACED.sub(rb" \g<0> ", _MARKS.sub(b" ", text))
+    return plain_words(text)
+
+
+def _shingles(own: list[bytes], size: int) -> Iterable[tuple[bytes, ...]]:
+    return zip(*(own[i:] for i in range(size)))
 
 
 class ItemIndex:
-    """Benchmark items filed under their MinHash sketches."""
+    """Benchmark items filed under their MinHash sketches. An item that is
+    shorter than a shingle is one shingle of its own length."""
 
     def __init__(self, items: Iterable[tuple[int | None, bytes]], shingle: int = SHINGLE, containment: float = CONTAINMENT):
         self.shingle, self.containment = shingle, containment
         self.items: list[tuple[int | None, frozenset[tuple[bytes, ...]]]] = []
         self.codes: dict[bytes, int] = {}
-        filed = defaultdict(list)
+        filed: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             own = words(text)
-            shingles = frozenset(zip(*(own[i:] for i in range(shingle))))
-            if not shingles:
+            if len(own) < LEAST_WORDS:
                 continue
+            size = min(shingle, len(own))
+            shingles = frozenset(_shingles(own, size))
             self.codes.update((w, xxhash.xxh64_intdigest(w)) for w in own)
-            hashes = np.unique(self._hashes(own))
+            hashes = np.unique(self._hashes(own, size))
             largest = 1 << len(shingles).bit_length()  # of the item's size class
             for h in hashes[: largest - math.ceil(containment * largest - 1e-9) + 1].tolist():
-                filed[h].append(len(self.items))
+                filed[size][h].append(len(self.items))
             self.items.append((item_id, shingles))
-        self.keys = np.array(sorted(filed), np.uint64)
-        self.filed = [filed[k] for k in self.keys.tolist()]
+        # By shingle length: the sorted hashes, and the items filed under each.
+        self.filed = {size: (np.array(sorted(of), np.uint64), [of[k] for k in sorted(of)]) for size, of in filed.items()}
 
-    def _hashes(self, own: list[bytes]) -> np.ndarray:
+    def _hashes(self, own: list[bytes], size: int) -> np.ndarray:
         """A hash per shingle, in order; only shingles of known words count."""
         codes = np.fromiter((self.codes.get(w, 0) for w in own), np.uint64, len(own))
-        n = max(0, len(own) - self.shingle + 1)
+        n = max(0, len(own) - size + 1)
         out, known = np.zeros(n, np.uint64), np.ones(n, bool)
-        for i in range(self.shingle):
+        for i in range(size):
             part = codes[i : i + n]
             out = (out ^ part) * _MIX
             out ^= out >> np.uint64(29)
@@ -76,15 +94,14 @@ class ItemIndex:
     def search(self, text: bytes) -> list[tuple[int | None, int, int]]:
         """``(item_id, shingles found, shingles of the item)`` of every item in the text."""
         own = words(text)
-        if not len(self.keys) or len(own) < self.shingle:
-            return []
-        hashes = self._hashes(own)
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        candidates = {i for k in set(at[self.keys[at] == hashes].tolist()) for i in self.filed[k]}
-        if not candidates:
-            return []
-        present = set(zip(*(own[i:] for i in range(self.shingle))))
-        counts = [(self.items[i][0], len(self.items[i][1] & present), len(self.items[i][1])) for i in sorted(candidates)]
+        counts = []
+        for size, (keys, filed) in self.filed.items():
+            hashes = self._hashes(own, size)
+            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            candidates = {i for k in set(at[keys[at] == hashes].tolist()) for i in filed[k]}
+            if candidates:
+                present = set(_shingles(own, size))
+                counts += [(self.items[i][0], len(self.items[i][1] & present), len(self.items[i][1])) for i in sorted(candidates)]
         return [c for c in counts if c[1] >= self.containment * c[2] - 1e-9]
 
 
@@ -107,9 +124,10 @@ def benchmark_hits(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``(doc_id, item_id, shared, shingles, containment)`` for every item that
-    a document contains. Items of fewer than five words can't be told from
-    everyday phrases and match nothing, nor do null texts. Equal items are all
-    reported, and so are all rows that repeat a document.
+    a document contains. Items of three or four words are found where all
+    their words follow one another; shorter ones and null texts match nothing.
+    Equal items are all reported, and so are all rows that repeat a
+    document.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("shared", pa.int64()), ("shingles", pa.int64())])
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))

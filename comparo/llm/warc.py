@@ -173,6 +173,16 @@ def parse(content: bytes) -> tuple:
     return (*(fields.get(k) for k in ("warc-record-id", "warc-type", "warc-target-uri", "warc-refers-to", "warc-date")), digest, size, payload)
 
 
+def records(content: bytes) -> Iterator[bytes]:
+    """The records of one gzip member, which most writers give one each."""
+    while content.startswith(b"WARC/1."):
+        head = content.partition(b"\r\n\r\n")[0]
+        length = _fields(head).get("content-length", "")
+        end = len(head) + 4 + int(length) if length.isdigit() else len(content)
+        yield content[:end]
+        content = content[end:].lstrip(b"\r\n")
+
+
 def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """All records of the archives ``(path, bytes)``, with the columns of
     ``RECORDS``. Bytes that are no complete record are passed over."""
@@ -186,7 +196,7 @@ def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
                 rows, held = [], 0
                 with open_file(path) as f:
                     for offset, content in members(f, start, start + split_bytes):
-                        rows.append((path, offset, *parse(content)))
+                        rows += [(path, offset, *parse(record)) for record in records(content)]
                         held += len(content)
                         if held >= _READ * 8:
                             yield arrow_rows(schema, zip(*rows))

@@ -5,9 +5,13 @@ from tests.llm.helpers import documents, prose, rows, with_clashing_columns
 
 
 def share(item, text, n=5):
+    def words(t):
+        return "".join(c if c.isalnum() else " " for c in t.lower()).split()
+
+    n = min(n, len(words(item)))
+
     def of(t):
-        words = "".join(c if c.isalnum() else " " for c in t.lower()).split()
-        return set(zip(*(words[i:] for i in range(n))))
+        return set(zip(*(words(t)[i:] for i in range(n))))
 
     own = of(item)
     return len(own & of(text)) / len(own) if own else 0
@@ -15,7 +19,7 @@ def share(item, text, n=5):
 
 def test_finds_what_a_full_comparison_finds(spark):
     r = random.Random(1)
-    items = [(i, prose(i, r.choice([4, 5, 9, 30, 90]), 60)) for i in range(40)]
+    items = [(i, prose(i, r.choice([3, 4, 5, 9, 30, 90]), 60)) for i in range(40)]
     texts = []
     for i in range(80):
         own = prose(100 + i, 300, 60).split()
@@ -43,3 +47,11 @@ def test_odd_rows(spark):
     assert benchmark_hits(docs, benchmark.limit(0)).count() == 0
     assert benchmark_hits(docs.limit(0), benchmark).count() == 0
     assert ItemIndex([]).search(b"any text of more than five words") == []
+
+
+def test_marks_and_scripts_without_spaces(spark):
+    # Items made up for the test.
+    items = ["what's the boy's answer to that", "Which river is the longest one here", "法国的首都是哪座城市", "seven plus eight"]
+    texts = ["He said: what’s the boy’s answer to that…", "“Which river is the longest one here”", "问题：法国的首都是哪座城市？", "(seven—plus eight)", "seven plus or eight", "法国的城市"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert rows(benchmark_hits(documents(spark, texts), benchmark), "doc_id", "item_id") == [(i, i) for i in range(4)]

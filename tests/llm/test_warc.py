@@ -43,6 +43,14 @@ def test_large_records_and_damaged_bytes(spark):
     assert sorted(bytes(r.payload) for r in found) == sorted(texts)
 
 
+def test_members_with_several_records(spark):
+    texts = [b"first", b"", b"third\r\n\r\nWARC/1.0 in the text"]
+    one_member = gzip.compress(b"".join(gzip.decompress(record(i, "u", "d", t, "0", None)) for i, t in enumerate(texts)))
+    folder = new_path(spark, "warc")
+    write_file(folder, "several.warc.gz", one_member * 2)
+    assert sorted(bytes(r.payload) for r in read_warc(list_archives(spark, folder)).collect()) == sorted(texts * 2)
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_warc(write_warc(pages, new_path(spark, "warc"), "d")).count() == 0

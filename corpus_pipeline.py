@@ -32,21 +32,30 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` other than those in ``ids``; a document without an id stays."""
-    ids = stage(ids.select(F.col("doc_id").alias("_dropped_id")).distinct(), "dropped")
-    return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row: ids may be missing or repeated."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The numbered documents other than ``rows``, without their numbers."""
+    return numbered.join(stage(rows.select("_row").distinct(), "dropped"), "_row", "left_anti").drop("_row")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-    Rows that share an id are one document."""
-    return _without(docs, near_duplicates(docs, shingle=4, max_bits=4).where("doc_id != component_id"))
+    """Keep one row of each near-duplicate group: that with the smallest id, one
+    without an id only if no other has one. Null texts count as empty."""
+    docs = _numbered(docs)
+    groups = stage(near_duplicates(docs, "_row", shingle=4, max_bits=4).select(F.col("doc_id").alias("_row"), "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = docs.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return _without(docs, groups.join(kept, "_row", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return _without(docs, benchmark_hits(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the rows that contain a benchmark item; null texts contain none."""
+    docs = _numbered(docs)
+    return _without(docs, benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"), "_row").select(F.col("doc_id").alias("_row")))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -96,16 +96,6 @@ def district_name(arr: str | Column) -> Column:
     return F.when(n.isNotNull(), F.concat(F.lit("Paris "), n.cast("string"), suffix))
 
 
-def ordinal_suffix(n: Column) -> Column:
-    return (
-        F.when((n % 100 >= 10) & (n % 100 <= 20), F.lit("th"))
-        .when(n % 10 == 1, F.lit("st"))
-        .when(n % 10 == 2, F.lit("nd"))
-        .when(n % 10 == 3, F.lit("rd"))
-        .otherwise(F.lit("th"))
-    )
-
-
 def district_code_from_file(source_file: str | Column) -> Column:
     """The five-digit district code inside a registry file name, or null."""
     code = F.regexp_extract(col(source_file), r"(?<![0-9])([0-9]{5})(?![0-9])", 1)

@@ -12,9 +12,11 @@ the vocabulary's pieces share what the discounts leave.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from array import array
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator, Mapping
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,57 +35,109 @@ HELD_BYTES = 64
 PRIOR_PIECES = 1_000.0
 #: Fitting steps, each over all words learned from.
 FITTING_STEPS = 4
+#: Characters of the words whose lattice is stored and worked on together.
+BLOCK_CHARACTERS = 100_000
+#: Pieces are fitted to longer words in stretches of this many characters. Their
+#: own probability still counts all segmentations.
+LONG_WORD = 1_000
 _FLUSH_WORDS = 400_000
 _START = "▁"  # marks the start of a word in the vocabulary
 
 
-class Lattice:
-    """Natural log probability of words, over all their segmentations. A word
-    goes on from the prefix that it shares with the one before, so sorted words
-    take much less time."""
-
-    def __init__(self, pieces: Mapping[str, float]):
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
-        self.last: tuple[str, list[float], list[list[tuple[int, float, str]]]] = ("", [0.0], [[]])
-
-    def _ways(self, text: str, end: int) -> list[tuple[int, float, str]]:
-        """Where the last piece of ``text[:end]`` can start, with its log
-        probability. A character outside the vocabulary is spelled in bytes."""
-        pieces = self.pieces
-        ways = [(s, pieces[p], p) for s in range(max(0, end - self.longest), end) if (p := text[s:end]) in pieces]
-        if text[end - 1] not in pieces:
-            ways.append((end - 1, sum(pieces[f"<0x{b:02X}>"] for b in text[end - 1].encode()), ""))
-        return ways
-
-    def forward(self, text: str) -> tuple[list[float], list[list[tuple[int, float, str]]]]:
-        """Log probability of every prefix, and the pieces that can end it."""
-        last, total, edges = self.last
+class Lattice(NamedTuple):
+    """All ways to split some texts into pieces. Texts share the nodes of their
+    common prefixes, so neighbours in sorted order cost little. Nodes are
+    numbered by depth from the root, 0; the edges into a node lie together."""
+
+    starts: np.ndarray  # node where an edge begins
+    pieces: np.ndarray  # its piece; numbers beyond the vocabulary are for ``unknown``
+    ways: np.ndarray  # edges into each node
+    levels: np.ndarray  # nodes of each depth
+    ends: np.ndarray  # last node of each text
+    unknown: str  # characters outside the vocabulary, which are spelled in bytes
+
+    def forward(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of each node over all ways to it, and of each edge."""
+        edge = weights[self.pieces]
+        total, first = np.zeros(len(self.ways)), np.append(0, np.cumsum(self.ways))
+        low = 1
+        for size in self.levels[1:]:
+            high = low + size
+            part = slice(first[low], first[high])
+            sums, groups = total[self.starts[part]] + edge[part], first[low:high] - first[low]
+            top = np.maximum.reduceat(sums, groups)
+            total[low:high] = top + np.log(np.add.reduceat(np.exp(sums - np.repeat(top, self.ways[low:high])), groups))
+            low = high
+        return total, edge
+
+    def expected(self, weights: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the texts, each taken ``times``."""
+        total, edge = self.forward(weights)
+        share = np.bincount(self.ends, times, len(total))  # of the segmentations, by where a piece ends
+        part = np.exp(total[self.starts] + edge - np.repeat(total, self.ways))
+        first, high = np.append(0, np.cumsum(self.ways)), len(total)
+        for size in self.levels[:0:-1]:
+            low = high - size
+            edges = slice(first[low], first[high])
+            part[edges] *= np.repeat(share[low:high], self.ways[low:high])
+            np.add.at(share, self.starts[edges], part[edges])
+            high = low
+        return np.bincount(self.pieces, part, len(weights))
+
+
+def lattice(texts: Iterable[str], numbers: Mapping[str, int]) -> Lattice:
+    """The lattice of ``texts`` over the pieces that ``numbers`` numbers."""
+    longest = max(map(len, numbers), default=1)
+    starts, pieces, ways, depth = array("i"), array("i"), array("i", [0]), array("i", [0])
+    unknown: dict[str, int] = {}
+    ends, path, last = [], [0], ""
+    for text in texts:
         same = len(commonprefix((text, last)))
-        total, edges = total[: same + 1], edges[: same + 1]
+        del path[same + 1 :]
         for end in range(same + 1, len(text) + 1):
-            ways = self._ways(text, end)
-            sums = [total[s] + p for s, p, _ in ways]
-            top = max(sums)
-            total.append(top + math.log(sum([math.exp(x - top) for x in sums])) if len(sums) > 1 else top)
-            edges.append(ways)
-        self.last = text, total, edges
-        return total, edges
-
-    def __getitem__(self, word: bytes) -> float:
-        return self.forward(_START + word.decode("utf-8", "replace"))[0][-1]
-
-    def expect(self, word: bytes, seen: dict[str, float]) -> None:
-        """Add to ``seen`` how often each piece is expected in the word."""
-        total, edges = self.forward(_START + word.decode("utf-8", "replace"))
-        share = [0.0] * len(total)  # of the segmentations, by where a piece ends
-        share[-1] = 1.0
-        for end in range(len(total) - 1, 0, -1):
-            if share[end] > 0:
-                for start, p, piece in edges[end]:
-                    part = share[end] * math.exp(total[start] + p - total[end])
-                    share[start] += part
-                    seen[piece] += part
+            before = len(pieces)
+            for start in range(max(0, end - longest), end):
+                piece = numbers.get(text[start:end])
+                if piece is not None:
+                    starts.append(path[start])
+                    pieces.append(piece)
+            if (character := text[end - 1]) not in numbers:
+                starts.append(path[end - 1])
+                pieces.append(unknown.setdefault(character, len(numbers) + len(unknown)))
+            path.append(len(depth))
+            depth.append(end)
+            ways.append(len(pieces) - before)
+        ends.append(path[-1])
+        last = text
+    levels = np.asarray(depth)
+    order = np.argsort(levels, kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    by_end = np.argsort(np.repeat(place, ways), kind="stable")
+    return Lattice(
+        place[np.asarray(starts, np.int32)][by_end], np.asarray(pieces, np.int32)[by_end], np.asarray(ways)[order],
+        np.bincount(levels).astype(np.int32), place[np.asarray(ends, np.int32)], "".join(unknown),
+    )
+
+
+def with_unknown(weights: np.ndarray, numbers: Mapping[str, int], characters: str) -> np.ndarray:
+    """``weights`` followed by those of characters that are spelled in bytes."""
+    return np.append(weights, [sum(weights[numbers[f"<0x{b:02X}>"]] for b in c.encode()) for c in characters])
+
+
+def marginal(text: str, numbers: Mapping[str, int], weights: np.ndarray) -> float:
+    """Log probability of one text of any length over all its segmentations. Only
+    as many sums are kept as a piece can reach back."""
+    longest = max(map(len, numbers), default=1)
+    total = deque([0.0], maxlen=longest)
+    for end in range(1, len(text) + 1):
+        reach = len(total)
+        sums = [total[reach - n] + weights[numbers[p]] for n in range(1, reach + 1) if (p := text[end - n : end]) in numbers]
+        if text[end - 1] not in numbers:
+            sums.append(total[-1] + with_unknown(weights, numbers, text[end - 1])[-1])
+        top = max(sums)
+        total.append(top + math.log(sum(math.exp(x - top) for x in sums)))
+    return float(total[-1])
 
 
 def word_counts(docs: DataFrame, text_column: str, learn: Column) -> DataFrame:
@@ -126,24 +180,71 @@ def discount(counts: DataFrame) -> float:
     return once / (once + 2 * (twice + 1))
 
 
-def word_scores(words: DataFrame, pieces: Mapping[str, float], less: float, rest: float, total: float) -> DataFrame:
+def word_lattices(words: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
+    """Sorted words in blocks, each with its lattice as integer arrays.
+
+    A word of over ``LONG_WORD`` characters has a row without a lattice; rows
+    without words hold its stretches of that length, from which pieces are
+    fitted. ``n`` goes with the words, or else with the stretches."""
+    schema = pa.schema([("words", pa.list_(pa.binary())), ("n", pa.list_(pa.int64())), *[(f, pa.binary()) for f in Lattice._fields[:-1]], ("unknown", pa.string())])
+
+    def row(words: list[bytes], n: list[int], texts: list[str]) -> pa.RecordBatch:
+        *arrays, unknown = lattice(texts, numbers)
+        return arrow_rows(schema, [[words], [n], *[[a.astype("<i4").tobytes()] for a in arrays], [unknown]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, times, texts, size = [], [], [], 0
+        for b in batches:
+            for word, n in zip(b.column("word").to_pylist(), b.column("n").to_pylist()):
+                text = _START + word.decode("utf-8", "replace")
+                if len(text) > LONG_WORD:
+                    yield row([word], [n], [])
+                    for i in range(0, len(text) if n else 0, BLOCK_CHARACTERS):
+                        block = text[i : i + BLOCK_CHARACTERS]
+                        stretches = [block[j : j + LONG_WORD] for j in range(0, len(block), LONG_WORD)]
+                        yield row([], [n] * len(stretches), stretches)
+                    continue
+                words.append(word)
+                times.append(n)
+                texts.append(text)
+                size += len(text)
+                if size > BLOCK_CHARACTERS:
+                    yield row(words, times, texts)
+                    words, times, texts, size = [], [], [], 0
+        if words:
+            yield row(words, times, texts)
+
+    arrays = ", ".join(f"{f} binary" for f in Lattice._fields[:-1])
+    return sorted_words(words.select("word", "n")).mapInArrow(run, f"words array<binary>, n array<long>, {arrays}, unknown string")
+
+
+def _stored_lattices(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Lattice]]:
+    for i in range(batch.num_rows):
+        arrays = [np.frombuffer(batch.column(f)[i].as_py(), "<i4") for f in Lattice._fields[:-1]]
+        yield i, np.array(batch.column("n")[i].as_py(), np.int64), Lattice(*arrays, batch.column("unknown")[i].as_py())
+
+
+def word_scores(lattices: DataFrame, numbers: Mapping[str, int], weights: np.ndarray, less: float, rest: float, total: float) -> DataFrame:
     """``(word, n, score)``: the words with their natural log probability.
 
     A word seen ``n`` times has ``n - less`` parts of ``total`` as a whole;
-    ``rest`` parts are for words made of ``pieces``."""
+    ``rest`` parts are for words made of pieces with these ``weights``."""
     schema = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("score", pa.float64())])
     spelled = math.log(rest / total)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(pieces)
         for b in batches:
-            scores = np.array([lattice[w] for w in b.column("word").to_pylist()], float) + spelled
-            n = b.column("n").to_numpy()
-            seen = n > 0
-            scores[seen] = np.logaddexp(scores[seen], np.log((n[seen] - less) / total))
-            yield arrow_rows(schema, [b.column("word"), b.column("n"), scores])
+            for i, n, ways in _stored_lattices(b):
+                words = b.column("words")[i].as_py()
+                if len(ways.ends):
+                    scores = ways.forward(with_unknown(weights, numbers, ways.unknown))[0][ways.ends] + spelled
+                else:
+                    scores = np.array([marginal(_START + w.decode("utf-8", "replace"), numbers, weights) for w in words]) + spelled
+                seen = n > 0
+                scores[seen] = np.logaddexp(scores[seen], np.log((n[seen] - less) / total))
+                yield arrow_rows(schema, [words, n, scores])
 
-    return sorted_words(words.select("word", "n")).mapInArrow(run, "word binary, n long, score double")
+    return lattices.where(F.size("words") > 0).mapInArrow(run, "word binary, n long, score double")
 
 
 def _vocabulary_prior(vocabulary: bytes) -> dict[str, float]:
@@ -161,37 +262,39 @@ def _vocabulary_prior(vocabulary: bytes) -> dict[str, float]:
     return {p: w / total for p, w in prior.items()}
 
 
-def expected_pieces(words: DataFrame, pieces: Mapping[str, float]) -> dict[str, float]:
-    """How often each piece is expected in the distinct words, over all their
-    segmentations: at most one number per piece of the vocabulary."""
-    schema = pa.schema([("piece", pa.string()), ("n", pa.float64())])
+def expected_pieces(lattices: DataFrame, numbers: Mapping[str, int], weights: np.ndarray) -> np.ndarray:
+    """How often each piece is expected in the distinct words learned from, over
+    all their segmentations: one number per piece of the vocabulary."""
+    schema = pa.schema([("piece", pa.int32()), ("n", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, seen = Lattice(pieces), defaultdict(float)
+        seen = np.zeros(len(numbers))
         for b in batches:
-            for word in b.column("word").to_pylist():
-                lattice.expect(word, seen)
-        yield arrow_rows(schema, [list(seen), list(seen.values())])
+            for _, n, ways in _stored_lattices(b):
+                if len(ways.ends):
+                    seen += ways.expected(with_unknown(weights, numbers, ways.unknown), (n > 0).astype(float))[: len(seen)]
+        found = np.flatnonzero(seen)
+        yield arrow_rows(schema, [found.astype(np.int32), seen[found]])
 
-    found = words.select("word").mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()
-    return {p: n for p, n in found if p}
+    found = lattices.drop("words").mapInArrow(run, "piece int, n double").groupBy("piece").agg(F.sum("n")).collect()
+    seen = np.zeros(len(numbers))
+    for piece, n in found:
+        seen[piece] = n
+    return seen
 
 
-def fit_pieces(counts: DataFrame, vocabulary: bytes) -> dict[str, float]:
+def fit_pieces(lattices: DataFrame, prior: Mapping[str, float], numbers: Mapping[str, int]) -> np.ndarray:
     """Natural log probabilities of the vocabulary's pieces within a word.
 
     Expectation maximisation from the vocabulary's own scores. Each distinct
     word counts once, since the pieces are there for words that are rare or
     new."""
-    prior = _vocabulary_prior(vocabulary)
-    pieces = {p: math.log(w) for p, w in prior.items()}
-    words = sorted_words(counts.select("word"))
+    start = np.array(list(prior.values()))
+    weights = np.log(start)
     for _ in range(FITTING_STEPS):
-        seen = expected_pieces(words, pieces)
-        weights = {p: seen.get(p, 0.0) + PRIOR_PIECES * w for p, w in prior.items()}
-        total = sum(weights.values())
-        pieces = {p: math.log(w / total) for p, w in weights.items()}
-    return pieces
+        parts = expected_pieces(lattices, numbers, weights) + PRIOR_PIECES * start
+        weights = np.log(parts / parts.sum())
+    return weights
 
 
 def _met_often(scored: DataFrame) -> DataFrame:
@@ -224,7 +327,10 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: bytes, id_column: st
     # One more of the end and of a new word, so that neither is impossible.
     less, parts = discount(counts), tokens + 2
     end = math.log((documents + 1) / parts)
-    scored = stage(word_scores(listed, fit_pieces(counts, vocabulary), less, less * kinds + 1, parts), "word-scores")
+    prior = _vocabulary_prior(vocabulary)
+    numbers = {piece: i for i, piece in enumerate(prior)}
+    lattices = stage(word_lattices(listed, numbers), "word-lattices")
+    scored = stage(word_scores(lattices, numbers, fit_pieces(lattices, prior, numbers), less, less * kinds + 1, parts), "word-scores")
 
     # Words met often are added up where the text is read, the others are joined.
     near = {bytes(w): (math.log10(n + 1), s) for w, n, s in _met_often(scored).collect()}

@@ -1,11 +1,12 @@
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from comparo.llm import lattice_lm
-from comparo.llm.lattice_lm import Lattice, score_texts
+from comparo.llm.lattice_lm import expected_pieces, lattice, marginal, score_texts, with_unknown, word_lattices, word_scores
 from comparo.llm.queries import tokenizer_file
 from tests.llm.helpers import documents, prose, with_clashing_columns
 
@@ -20,20 +21,41 @@ def segmentations(text):
             yield from ([text[:i], *rest] for rest in segmentations(text[i:]))
 
 
+NUMBERS = {p: i for i, p in enumerate(PIECES)}
+WEIGHTS = np.log(list(PIECES.values()))
+
+
 def test_adds_up_all_segmentations():
-    lattice = Lattice({p: math.log(w) for p, w in PIECES.items()})
-    for word in ("a", "ab", "abba", "babab"):
+    words = ["a", "ab", "abba", "babab"]
+    found = lattice(["▁" + w for w in words], NUMBERS)
+    total, _ = found.forward(WEIGHTS)
+    for i, word in enumerate(words):
         ways = list(segmentations("▁" + word))
         weights = [math.prod(PIECES[p] for p in way) for way in ways]
-        assert lattice[word.encode()] == pytest.approx(math.log(sum(weights)))
-        seen = defaultdict(float)
-        lattice.expect(word.encode(), seen)
+        assert total[found.ends[i]] == pytest.approx(math.log(sum(weights)))
+        assert marginal("▁" + word, NUMBERS, WEIGHTS) == pytest.approx(math.log(sum(weights)))
+        seen = found.expected(WEIGHTS, np.eye(len(words))[i])
         expected = Counter()
         for way, w in zip(ways, weights):
             for p in way:
                 expected[p] += w / sum(weights)
-        assert dict(seen) == pytest.approx(dict(expected))
-    assert lattice["é".encode()] == pytest.approx(math.log(0.1) + 2 * math.log(0.2 / 256))
+        assert {p: seen[k] for p, k in NUMBERS.items() if seen[k]} == pytest.approx(dict(expected))
+    spelled = math.log(0.1) + 2 * math.log(0.2 / 256)
+    assert marginal("▁é", NUMBERS, WEIGHTS) == pytest.approx(spelled)
+    accented = lattice(["▁é"], NUMBERS)
+    assert accented.forward(with_unknown(WEIGHTS, NUMBERS, accented.unknown))[0][-1] == pytest.approx(spelled)
+
+
+def test_long_words_count_all_segmentations_and_teach_their_pieces(spark, monkeypatch):
+    monkeypatch.setattr(lattice_lm, "BLOCK_CHARACTERS", 1_000)
+    long = "ab" * 600
+    words = spark.createDataFrame([(w.encode(), n) for w, n in [("a", 2), ("abba", 1), ("ba", 0), (long, 1), ("b" * 1500, 0)]], "word binary, n long")
+    lattices = word_lattices(words, NUMBERS)
+    scores = {bytes(r.word).decode(): r.score for r in word_scores(lattices, NUMBERS, WEIGHTS, 0.5, 1.0, 1e9).collect()}
+    assert len(scores) == 5
+    assert scores["b" * 1500] == pytest.approx(marginal("▁" + "b" * 1500, NUMBERS, WEIGHTS) - math.log(1e9))
+    stretches = ["▁" + long[:999], long[999:], "▁a", "▁abba"]
+    assert expected_pieces(lattices, NUMBERS, WEIGHTS) == pytest.approx(lattice(stretches, NUMBERS).expected(WEIGHTS, np.ones(4)))
 
 
 @pytest.mark.parametrize("held", [200_000, 20])

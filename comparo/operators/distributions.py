@@ -13,6 +13,9 @@ from comparo.functions.exprs import scalar_struct
 from comparo.functions.ranks import exact_quantiles
 from comparo.operators.market import filter_surface_band, unit_price_stats
 
+#: Terms of the series that stands for a cell of sales in a density.
+_TERMS = 20
+
 
 def pooled_range(sales: DataFrame, lo_q: float = HISTOGRAM_RANGE[0], hi_q: float = HISTOGRAM_RANGE[1]) -> DataFrame:
     """One row: count, pooled p2 and p99, minimum and maximum unit price."""
@@ -88,9 +91,10 @@ def price_density(sales: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     bandwidth ``h = stddev_samp * n^(-1/5)``. Districts with fewer than two
     sales or zero spread have no rows.
 
-    Each sale contributes one term per grid point; partial aggregation sums
-    the terms inside each task, so the shuffle carries one row per task,
-    district and point."""
+    Sales are summed up in cells a quarter of a bandwidth wide. Within a cell the
+    kernel is a power series in the distance from its middle, so a few sums per
+    cell stand for all its sales at every grid point (a fast Gauss transform).
+    The series is cut where it no longer changes the first nine digits."""
     params = (
         sales.groupBy("arr")
         .agg(
@@ -104,15 +108,29 @@ def price_density(sales: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     )
     # One row per district.
     joined = sales.select("arr", "eur_per_m2").join(F.broadcast(params), "arr")
-    i = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
-    grid = joined.select("arr", "eur_per_m2", "_h", "_min", "_max", i).withColumn(
-        "g", F.col("_min") + F.col("i") * (F.col("_max") - F.col("_min")) / F.lit(float(points - 1))
-    )
-    z = (F.col("g") - F.col("eur_per_m2")) / F.col("_h")
-    kernel = F.exp(-(z * z) / 2) / (F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
-    return grid.groupBy("arr", "i", "g").agg(F.avg(kernel).alias("density")).select(
-        "arr", F.col("i").cast("int").alias("i"), "g", "density"
+    width, scale = F.col("_h") / 4, F.col("_h") * math.sqrt(2)
+    placed = joined.withColumn("_cell", F.floor((F.col("eur_per_m2") - F.col("_min")) / width))
+    placed = placed.withColumn("_middle", F.col("_min") + (F.col("_cell") + 0.5) * width)
+    placed = placed.withColumn("_t", (F.col("eur_per_m2") - F.col("_middle")) / scale)
+    district = ["arr", "_n", "_h", "_min", "_max"]
+    sums = [F.sum(F.pow("_t", F.lit(float(k)))).alias(f"_s{k}") for k in range(1, _TERMS)]
+    cells = placed.groupBy(*district, "_cell", "_middle").agg(F.count(F.lit(1)).cast("double").alias("_s0"), *sums)
+    # exp(-(u - t)^2) = exp(-u^2) * sum over j, m of (2u)^j / j! * (-1)^m / m! * t^(j + 2m)
+    series = [
+        sum((F.col(f"_s{j + 2 * m}") * ((-1) ** m * 2.0**j / math.factorial(j) / math.factorial(m)) for m in range((_TERMS - j + 1) // 2)), F.lit(0.0))
+        for j in range(_TERMS)
+    ]
+    grid = cells.select(
+        *district, "_middle", *[c.alias(f"_q{j}") for j, c in enumerate(series)], F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
     )
+    grid = grid.withColumn("g", F.col("_min") + F.col("i") * (F.col("_max") - F.col("_min")) / F.lit(float(points - 1)))
+    grid = grid.withColumn("_u", (F.col("g") - F.col("_middle")) / scale)
+    value = F.lit(0.0)
+    for j in reversed(range(_TERMS)):
+        value = value * F.col("_u") + F.col(f"_q{j}")
+    kernels = grid.withColumn("_kernels", F.exp(-F.col("_u") * F.col("_u")) * value)
+    total = F.sum("_kernels") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
+    return kernels.groupBy("arr", "_n", "_h", "i", "g").agg(total.alias("density")).select("arr", F.col("i").cast("int").alias("i"), "g", "density")
 
 
 def comps_overlay(sales: DataFrame, listings: DataFrame, band=WIDE_COMPS_BAND) -> DataFrame:

@@ -248,3 +248,18 @@ def listing_yield_screen(scored: DataFrame, sc: Scenarios, verdicts=("underprice
         gross.alias("gross_rent"),
         round_dp(gross / basis * 100, 2).alias("gross_yield_pct"),
     )
+
+
+def renovation_headroom(benchmarked: DataFrame, sc: Scenarios) -> DataFrame:
+    """What is left of each listing's value as a renovated apartment after price,
+    notary fees and each renovation budget. That value is its surface at the
+    upper quartile of comparable sales; without such sales it is unknown.
+    ``benchmarked`` are listings with their band's statistics attached."""
+    priced = expand(benchmarked.where("price_eur > 0 AND surface_m2 > 0"), sc.dim("renovation_budget"), "renovation")
+    costed = priced.where("renovation_value IS NOT NULL").withColumn("all_in", F.col("price_eur") * (1 + sc.rate("notary_rate")) + F.col("renovation_value"))
+    left = F.col("_band_p75") * F.col("surface_m2") - F.col("all_in")
+    return costed.select(
+        F.col("batch_id").cast("long").alias("batch_id"), F.col("pos").cast("int").alias("pos"), "renovation_ordinal", "id", "all_in",
+        (F.col("all_in") / F.col("surface_m2")).alias("all_in_per_m2"), F.col("_band_p75").alias("band_p75"),
+        left.alias("headroom"), (left >= 0).alias("worthwhile"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comparo.operators import economics
-from comparo.operators.scoring import scored_listings
+from comparo.operators.scoring import attach_benchmarks, scored_listings
 from comparo.operators.trends import yearly_growth
 from comparo.plans.market import analysis_sales, scoring_sales
 from comparo.sources.tables import read_listing_store, read_table
@@ -65,3 +65,8 @@ def listing_yield_screen(spark: SparkSession, root: str) -> DataFrame:
     sc = economics.load_scenarios(read_table(spark, root, "scenario_values"))
     scored = scored_listings(read_listing_store(spark, root), scoring_sales(spark, root))
     return economics.listing_yield_screen(scored, sc)
+
+
+def renovation_headroom(spark: SparkSession, root: str) -> DataFrame:
+    sc = economics.load_scenarios(read_table(spark, root, "scenario_values"))
+    return economics.renovation_headroom(attach_benchmarks(read_listing_store(spark, root), scoring_sales(spark, root)), sc)

@@ -17,6 +17,7 @@ from comparo.config import ANALYSIS, REGISTRY_COLUMNS, SCORING
 from comparo.functions.staging import new_path, shared_folder, stage
 from comparo.operators import cleaning, documents, ingest, market, scoring, streets, watch
 from comparo.plans import economics
+from comparo.sources.id_partitions import PARTITION, that_may_hold, write_partitioned
 from comparo.sources.registry import header_is_complete, list_registry_folder, read_registry_lines
 from comparo.sources.tables import read_listing_store, read_lots, read_table
 from comparo.sources.writers import append_listings, export_scored, read_report, write_documents, write_report, write_sales, write_table
@@ -107,11 +108,11 @@ def run_ingest_and_rescore(spark: SparkSession, candidate_files: DataFrame, sale
 
     Returns the valued rows, each with its ``origin``. A second run adds nothing;
     a dry run writes nothing and returns what a run would."""
-    store = spark.read.option("mergeSchema", True).parquet(store_path)
+    store = spark.read.option("mergeSchema", True).parquet(store_path).drop(PARTITION)
     if dry_run:
         return watch.ingest_and_rescore(candidate_files, store, sales)
     run_ingest(spark, candidate_files, store_path, f"{out}/quarantine", shared_folder(spark))
-    store = spark.read.option("mergeSchema", True).parquet(store_path)
+    store = spark.read.option("mergeSchema", True).parquet(store_path).drop(PARTITION)
     scored = stage(scoring.scored_listings(store, sales), "rescored")
     write_documents(documents.scored_documents(scored, store.columns), f"{out}/listings")
     file_name = F.col("file_name") if "file_name" in store.columns else F.lit(None).cast("string")
@@ -124,7 +125,7 @@ def run_ingest_and_rescore(spark: SparkSession, candidate_files: DataFrame, sale
 def ingest_and_rescore(spark: SparkSession, root: str) -> DataFrame:
     """The job on a copy of the given store, which itself stays as it is."""
     store_path = new_path(spark, "listing-store")
-    read_listing_store(spark, root).write.parquet(store_path)
+    write_partitioned(read_listing_store(spark, root), store_path)
     sales = cleaning.clean_sales(read_lots(spark, root), SCORING)
     return run_ingest_and_rescore(spark, read_table(spark, root, "candidate_files"), sales, store_path, new_path(spark, "rescored"))
 
@@ -156,10 +157,12 @@ def run_ingest(
     """Validate uploads against the store at ``store_path``, quarantine
     unreadable files and append the new rows. A dry run writes nothing; a
     rerun after a stop finds its earlier additions in the store and the
-    quarantine and adds nothing twice."""
+    quarantine and adds nothing twice. Of a store in partitions by id, only those
+    that the uploads touch are read."""
     store = spark.read.option("mergeSchema", True).parquet(store_path)
-    labelled = ingest.label_candidates(ingest.with_validation(ingest.candidate_elements(candidate_files)), store)
-    delta = ingest.store_rows(labelled, store)
+    validated = ingest.with_validation(ingest.candidate_elements(candidate_files))
+    labelled = ingest.label_candidates(validated, that_may_hold(store, validated.where("reject_reason IS NULL")))
+    delta = ingest.store_rows(labelled, store.drop(PARTITION))
     bad = ingest.quarantined_files(candidate_files)
     n_bad = bad.count()
     if not dry_run and n_bad:
@@ -168,5 +171,5 @@ def run_ingest(
         except AnalysisException:  # the first quarantined file
             known = bad.select("file_name").limit(0)
         write_table(stage(bad.join(known, "file_name", "left_anti")), quarantine_path, mode="append")
-    added = append_listings(delta, store_path, staging_root, dry_run=dry_run)
+    added = append_listings(delta, store_path, staging_root, dry_run=dry_run, partitioned=PARTITION in store.columns)
     return IngestResult(int(labelled.count()), added, int(n_bad))

@@ -130,6 +130,10 @@ def quarterly_price_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.quarterly_price_trend(analysis_sales(spark, root))
 
 
+def resold_apartments(spark: SparkSession, root: str) -> DataFrame:
+    return trends.resold_apartments(analysis_sales(spark, root))
+
+
 def building_price_spread(spark: SparkSession, root: str) -> DataFrame:
     return trends.building_price_spread(analysis_sales(spark, root))
 

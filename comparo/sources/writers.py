@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comparo.sources.id_partitions import write_partitioned
+
 
 def write_sales(sales: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write sales oldest first, undated last, ties by district then sale id.
@@ -55,19 +57,21 @@ def write_documents(documents: DataFrame, path: str) -> None:
     documents.select("document").write.mode("overwrite").text(path)
 
 
-def append_listings(delta: DataFrame, store_path: str, staging_root: str, dry_run: bool = False) -> int:
+def append_listings(delta: DataFrame, store_path: str, staging_root: str, dry_run: bool = False, partitioned: bool = False) -> int:
     """Append accepted listings to the store and return how many were added.
 
     The delta is computed against the store it is appended to, so it is
     first written to a fresh staging folder: re-evaluating it after the
     append would find nothing new. A dry run or an empty delta writes nothing
-    to the store."""
+    to the store. ``partitioned`` is for a store in partitions by id."""
     if dry_run:
         return int(delta.count())
     staged_path = f"{staging_root.rstrip('/')}/delta-{uuid.uuid4().hex}"
     delta.write.mode("errorifexists").parquet(staged_path)
     staged = delta.sparkSession.read.parquet(staged_path)
     n = staged.count()
-    if n:
+    if n and partitioned:
+        write_partitioned(staged, store_path, mode="append")
+    elif n:
         staged.write.mode("append").parquet(store_path)
     return int(n)

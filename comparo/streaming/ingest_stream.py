@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comparo.operators import ingest
+from comparo.sources.id_partitions import that_may_hold
 
 CANDIDATE_SCHEMA = T.StructType(
     [
@@ -55,9 +56,11 @@ class IngestSink:
         self.ledger_path = f"{root}/seen_files"
         self.quarantine_path = f"{root}/quarantine"
 
-    def current_ids(self, spark: SparkSession, epoch: int) -> DataFrame:
+    def current_ids(self, spark: SparkSession, epoch: int, uploaded: DataFrame) -> DataFrame:
+        """Ids that may equal an uploaded one. Of a store in partitions by id, a
+        micro-batch reads only those that it touches."""
         added = read_or_empty(spark, self.added_path, ADDED_SCHEMA).where(F.col("epoch") < epoch)
-        return self.base_store.select("id").unionByName(added.select("id"))
+        return that_may_hold(self.base_store, uploaded).select("id").unionByName(added.select("id"))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -66,7 +69,7 @@ class IngestSink:
         fresh = fresh.withColumn("_arrival", F.struct("received_at", "batch_id", "file_name"))
         elements = ingest.candidate_elements(fresh).join(fresh.select("file_name", "_arrival"), "file_name")
         validated = ingest.with_validation(elements)
-        labelled = ingest.label_candidates(validated, self.current_ids(spark, epoch), order="_arrival")
+        labelled = ingest.label_candidates(validated, self.current_ids(spark, epoch, validated.where("reject_reason IS NULL")), order="_arrival")
         rows = labelled.where(F.col("status") == "new").select(
             F.lit("added").alias("origin"),
             "batch_id",

@@ -78,3 +78,14 @@ def test_loss_and_negative_gap(spark):
     assert all(r["pre_tax"] == r["post_tax"] < 0 for r in ry)
     ex = [r for r in economics.exit_returns(pr, sc).collect() if r["price_ordinal"] == 2]
     assert all(r["annual_return_pct"] is None for r in ex)
+
+
+def test_renovation_headroom_per_budget(spark):
+    sc = economics.Scenarios({"notary_rate": 0.08}, {"renovation_budget": [(0, 0.0), (1, 120_000.0), (2, 120_001.0), (3, None)]})
+    rows = [(1, 0, "a", 1_000_000.0, 100.0, 12_000.0), (1, 1, "unknown", 1_000_000.0, 100.0, None), (1, 2, "free", 0.0, 100.0, 12_000.0), (1, 3, None, 1e6, None, 1.0)]
+    listed = spark.createDataFrame(rows, "batch_id long, pos int, id string, price_eur double, surface_m2 double, _band_p75 double")
+    found = {(r["pos"], r["renovation_ordinal"]): (r["all_in_per_m2"], r["headroom"], r["worthwhile"]) for r in economics.renovation_headroom(listed, sc).collect()}
+    assert found == {
+        (0, 0): (10_800.0, 120_000.0, True), (0, 1): (12_000.0, 0.0, True), (0, 2): (12_000.01, -1.0, False),
+        (1, 0): (10_800.0, None, None), (1, 1): (12_000.0, None, None), (1, 2): (12_000.01, None, None),
+    }

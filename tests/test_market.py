@@ -2,6 +2,7 @@
 
 import json
 import math
+import statistics
 
 import pytest
 
@@ -97,6 +98,16 @@ def test_density_is_a_sum_of_bells(spark):
     assert all(math.isclose(r[3], e, rel_tol=1e-12) for r, e in zip(found, [(bell[0] + bell[2]) / 2, bell[1], (bell[0] + bell[2]) / 2]))
 
 
+def test_density_agrees_with_the_sum_over_all_sales(spark):
+    prices = [9_000 + 37 * i % 5_003 + i / 7 for i in range(400)] + [39_000.0, 9_000.0]
+    found = rows(distributions.price_density(spark.createDataFrame([("75101", x) for x in prices], "arr string, eur_per_m2 double")), "i", "g", "density")
+    width = statistics.stdev(prices) * len(prices) ** -0.2
+    assert len(found) == 100
+    for _, g, density in found:
+        direct = sum(math.exp(-(((g - x) / width) ** 2) / 2) for x in prices) / len(prices) / width / math.sqrt(2 * math.pi)
+        assert math.isclose(density, direct, rel_tol=1e-9)
+
+
 def test_overlay_holds_wide_sales_and_priced_listings(spark, sold):
     offers = listings(spark, [{"arr": "75101", "surface_m2": s, "price_eur": p, "title": "t"} for s, p in ((80.0, 1.0), (250.0, 2.0), (79.9, 3.0), (100.0, None))])
     found = rows(distributions.comps_overlay(sold.where("arr = '75101'"), offers), "kind", "ref", "surface", "label")

@@ -52,3 +52,25 @@ def test_yearly_growth_runs_from_the_first_to_the_last_year(spark):
     ])
     got = {r["arr"]: r["delivered_pct"] for r in trends.yearly_growth(sales).collect()}
     assert got == {"75103": pytest.approx(10.0), "75104": None}
+
+
+def test_resold_apartments_follow_the_latest_earlier_sale(spark):
+    rows = [
+        ("A", "2020-01-01", " rue x", 5, 49.6, 100_000.0),
+        ("B", "2021-01-01", "RUE X", 5, 50.4, 110_000.0),
+        ("C", "2021-01-01", "RUE X", 5, 50.0, 200_000.0),
+        ("D", "2021-03-02", "RUE X", 5, 50.0, 220_000.0),
+        ("E", "2022-01-01", "RUE X", 5, 50.51, 1.0),  # another size
+        ("F", "2022-01-01", "RUE X", 6, 50.0, 1.0),  # another building
+        ("G", None, "RUE X", 5, 50.0, 1.0),
+    ]
+    sales = spark.createDataFrame(
+        [("75103", i, d and dt.date.fromisoformat(d), s, n, m, p) for i, d, s, n, m, p in rows],
+        "arr string, id_mutation string, date_mutation date, adresse string, numero int, surface double, valeur_fonciere double",
+    )
+    found = {r["id_mutation"]: (r["previous_id"], r["size"], r["days"], r["change_pct"], r["yearly_pct"]) for r in trends.resold_apartments(sales).collect()}
+    assert found == {
+        "B": ("A", 50, 366, pytest.approx(10.0), pytest.approx((1.1 ** (365 / 366) - 1) * 100)),
+        "C": ("A", 50, 366, pytest.approx(100.0), pytest.approx((2 ** (365 / 366) - 1) * 100)),
+        "D": ("C", 50, 60, pytest.approx(10.0), None),
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from comparo.operators import comparables, enrich, scoring, watch
 from comparo.operators.cleaning import clean_sales
 from comparo.config import ANALYSIS, SCORING
-from comparo.functions.ranks import with_rank
+from comparo.functions.ranks import prefix_sum
 from comparo.plans.market import scoring_sales
 from comparo.sources.tables import read_listing_store, read_lots, read_table
 
@@ -96,46 +96,25 @@ def price_position(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """For each listing, the percent of its district's sales strictly below
     and strictly above its asking unit price.
 
-    Sales and distinct asks are ranked together per district with the
-    distributed rank (asks sort before equal sales), which counts the sales
-    below each ask without pairing asks with sales. Equal sales come from an
-    equi-join of the asks with per-price sale counts."""
-    ask = scoring.ask_per_m2()
-    lst = listings.select("batch_id", "pos", "id", "arr", ask.alias("ask"))
-    asks = lst.where(F.col("ask").isNotNull()).select("arr", F.col("ask").alias("x")).distinct()
-    pts = sales.select("arr", F.col("eur_per_m2").alias("x"), F.lit(1).alias("w")).unionByName(
-        asks.select("arr", "x", F.lit(0).alias("w"))
-    )
-    ranked_all = with_rank(pts, ["arr"], ["x", "w"], name="_r_all").where(F.col("w") == 0)
-    ranked_asks = with_rank(asks, ["arr"], ["x"], name="_r_ask")
-    below = ranked_all.join(ranked_asks, ["arr", "x"]).select(
-        "arr", "x", (F.col("_r_all") - F.col("_r_ask")).alias("_below")
-    )
-    equal = sales.groupBy("arr", F.col("eur_per_m2").alias("x")).agg(F.count(F.lit(1)).alias("_eq"))
-    sizes = sales.groupBy("arr").agg(F.count(F.lit(1)).alias("n"))
-    per_ask = below.join(equal, ["arr", "x"], "left")
-    out = (
-        lst.join(sizes, "arr", "left")
-        .join(per_ask, (lst["arr"] == per_ask["arr"]) & (lst["ask"] == per_ask["x"]), "left")
-        .select(
-            "batch_id",
-            "pos",
-            "id",
-            "ask",
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            F.col("_below"),
-            F.coalesce(F.col("_eq"), F.lit(0)).alias("_eq"),
-        )
-    )
-    valid = F.col("ask").isNotNull() & (F.col("n") > 0)
-    return out.select(
+    Sales are counted per price, with asks as prices of no sale. A running sum
+    over these counts gives the sales below each ask, so no ask meets single
+    sales, and sales are read once."""
+    lst = listings.select("batch_id", "pos", "id", "arr", scoring.ask_per_m2().alias("ask"))
+    asks = lst.where("ask IS NOT NULL").select("arr", F.col("ask").alias("x"), F.lit(0).alias("sold"))
+    prices = sales.select("arr", F.col("eur_per_m2").alias("x"), F.lit(1).alias("sold")).unionByName(asks)
+    summed = prefix_sum(prices.groupBy("arr", "x").agg(F.sum("sold").alias("sold")), ["arr", "x"], "sold", "before")
+    # One row per district: its sales, and those of all districts before it.
+    districts = summed.groupBy("arr").agg(F.sum("sold").alias("n"), F.min("before").alias("_start"))
+    placed = lst.join(districts, "arr", "left").join(summed.withColumnRenamed("x", "ask"), ["arr", "ask"], "left")
+    below = F.col("before") - F.col("_start")
+    return placed.select(
         "batch_id",
         "pos",
         "id",
         "ask",
-        "n",
-        F.when(valid, F.col("_below") * 100.0 / F.col("n")).alias("pct_below"),
-        F.when(valid, (F.col("n") - F.col("_below") - F.col("_eq")) * 100.0 / F.col("n")).alias("pct_above"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("n") > 0, below * 100.0 / F.col("n")).alias("pct_below"),
+        F.when(F.col("n") > 0, (F.col("n") - below - F.col("sold")) * 100.0 / F.col("n")).alias("pct_above"),
     )
 
 

@@ -8,12 +8,19 @@ generated code of one stage.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from comparo.config import DEFAULT_CLUSTER, HOT_DISTRICT, WIDE_COMPS_BAND
-from comparo.functions.ranks import with_rank
+from comparo.functions.ranks import exact_quantiles, with_rank
+from comparo.functions.staging import stage
 from comparo.operators.market import filter_surface_band, unit_price_stats
+from comparo.operators.scoring import ask_per_m2
+
+#: Words that people leave out of street names or add to them.
+LINKING_WORDS = ("DE", "DU", "DES", "LA", "LE", "LES", "L", "D")
 
 
 def street_key(adresse: str | Column = "adresse") -> Column:
@@ -114,3 +121,34 @@ def street_pattern_sales(sales: DataFrame, pattern: str = r"(^| )SAL") -> DataFr
     expression is found. The default finds words that begin with SAL."""
     found = sales.withColumn("street", street_key()).where(F.col("street").rlike(pattern))
     return found.select("arr", "id_mutation", "date_mutation", "numero", "street", "surface", "valeur_fonciere", "eur_per_m2")
+
+
+@F.pandas_udf(StringType())
+def _decomposed(texts: pd.Series) -> pd.Series:
+    """Accented letters as a letter and its marks, which Spark can't do itself."""
+    return texts.str.normalize("NFD")
+
+
+def plain_street(name: str) -> Column:
+    """A street name's words in upper case, without accents, punctuation and
+    linking words; null if none is left."""
+    plain = F.regexp_replace(_decomposed(F.upper(F.coalesce(name, F.lit("")))), r"\p{M}+", "")
+    words = F.filter(F.split(plain, r"[^\p{L}\p{Nd}]+"), lambda w: (w != "") & ~w.isin(*LINKING_WORDS))
+    return F.nullif(F.array_join(words, " "), F.lit(""))
+
+
+def listing_street_sales(listings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each listing's asking price against the sales of its own street. Streets
+    are summed up before they meet listings, so a street with very many sales
+    is one row in the join."""
+    sold = sales.select("arr", plain_street("adresse").alias("street_key"), "eur_per_m2", "date_mutation")
+    sold = stage(sold.where("arr IS NOT NULL AND street_key IS NOT NULL"), "street-sales")
+    keys, extremes = ["arr", "street_key"], [F.min("eur_per_m2").alias("low"), F.max("eur_per_m2").alias("high")]
+    streets = exact_quantiles(sold, keys, [("median", "eur_per_m2", 0.5)], extra=extremes, with_count=True)
+    streets = streets.join(sold.groupBy(keys).agg(F.max("date_mutation").alias("last_date")), keys)
+    listed = listings.select("batch_id", "pos", "id", "arr", plain_street("street").alias("street_key"), ask_per_m2().alias("_ask"))
+    return listed.join(streets, ["arr", "street_key"], "left").select(
+        F.col("batch_id").cast("long").alias("batch_id"), F.col("pos").cast("int").alias("pos"), "id", "street_key",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"), "low", "median", "high", "last_date",
+        ((F.col("_ask") / F.col("median") - 1) * 100).alias("ask_gap_pct"),
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comparo.operators import comparables, enrich, scoring, watch
+from comparo.operators import comparables, enrich, scoring, streets, watch
 from comparo.operators.cleaning import clean_sales
 from comparo.config import ANALYSIS, SCORING
 from comparo.functions.ranks import prefix_sum
@@ -88,6 +88,10 @@ def listing_comparables(spark: SparkSession, root: str) -> DataFrame:
     return comparables.listing_comparables(read_listing_store(spark, root), scoring_sales(spark, root))
 
 
+def listing_street_sales(spark: SparkSession, root: str) -> DataFrame:
+    return streets.listing_street_sales(read_listing_store(spark, root), clean_sales(read_lots(spark, root), ANALYSIS))
+
+
 def verdict_changes(spark: SparkSession, root: str) -> DataFrame:
     return watch.verdict_changes(read_listing_store(spark, root), read_lots(spark, root), lambda lots: clean_sales(lots, SCORING))
 

@@ -1,11 +1,12 @@
 """Ingest candidate upload files as they arrive, exactly once each.
 
-Each micro-batch holds newly arrived upload rows. Within it, files are
-ordered by arrival time (then batch number and name) and labelled with the
-same closed-form rule as batch ingest: an element is new when it is valid
-and its id is neither in the store nor among valid elements of an earlier
-file. A file name seen before is ignored. Files that are not JSON arrays are
-written to a quarantine table.
+Each micro-batch holds the upload files that have arrived since the last one,
+up to a limit in bytes: many small files share its fixed cost, and a backlog is
+worked off in steps of bounded size. Within it, files are ordered by arrival
+time (then batch number and name) and labelled with the same closed-form rule
+as batch ingest: an element is new when it is valid and its id is neither in
+the store nor among valid elements of an earlier file. A file name seen before
+is ignored. Files that are not JSON arrays are written to a quarantine table.
 
 Every micro-batch writes its additions, quarantine and seen-file ledger to
 folders named by the batch epoch, with overwrite, so a micro-batch re-run
@@ -31,6 +32,9 @@ CANDIDATE_SCHEMA = T.StructType(
     ]
 )
 
+#: Landed bytes of uploads that one micro-batch takes at most, or else one file.
+BYTES_PER_TRIGGER = 32 << 20
+
 ADDED_SCHEMA = (
     "origin string, batch_id long, pos int, id string, arr string, arr_name string, price_eur double, "
     "surface_m2 double, source string, raw_json string, file_name string, received_at timestamp, epoch long"
@@ -90,19 +94,19 @@ def start_ingest_stream(
     base_store: DataFrame,
     out_root: str,
     checkpoint_path: str,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ):
     """Start the stream over upload rows landed as Parquet under
     ``landing_path``; returns the running query. With ``availableNow`` the
     stream processes everything that has arrived and stops."""
-    return start_upload_stream(spark, landing_path, IngestSink(base_store, out_root), checkpoint_path, files_per_trigger)
+    return start_upload_stream(spark, landing_path, IngestSink(base_store, out_root), checkpoint_path, bytes_per_trigger)
 
 
-def start_upload_stream(spark: SparkSession, landing_path: str, sink: IngestSink, checkpoint_path: str, files_per_trigger: int = 1):
+def start_upload_stream(spark: SparkSession, landing_path: str, sink: IngestSink, checkpoint_path: str, bytes_per_trigger: int = BYTES_PER_TRIGGER):
     """Hand the upload rows under ``landing_path`` to ``sink`` as they arrive."""
     stream = (
         spark.readStream.schema(CANDIDATE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing_path)
     )
     return (

@@ -59,11 +59,15 @@ def reposted_listings(listings: DataFrame) -> DataFrame:
         .withColumn("_surface", F.explode(F.sequence(_step("surface_min"), _step("surface_max"))))
     )
     offers = listings.groupBy("arr", "id", F.col("source").alias("_source"), "price_eur", "surface_m2").agg(F.lit(1).alias("_one"))
-    offers = offers.withColumn("_price", _step("price_eur")).withColumn("_surface", _step("surface_m2"))
+    # Only ids with several offers in a district can match a window twice. All others
+    # are merely counted, so a task holds its windows and not their matches.
+    several = F.count(F.lit(1)).over(Window.partitionBy("arr", "id")) > 1
+    offers = offers.withColumn("_several", several).withColumn("_price", _step("price_eur")).withColumn("_surface", _step("surface_m2"))
     matches = sought.join(offers, ["arr", "_price", "_surface"]).where(
         "source != _source AND price_eur BETWEEN price_min AND price_max AND surface_m2 BETWEEN surface_min AND surface_max"
     )
-    found = matches.groupBy(*same).agg(F.countDistinct("id").alias("n_matches"), F.min("price_eur").alias("lowest_price"))
+    n_matches = F.countDistinct(F.when(F.col("_several"), F.col("id"))) + F.count(F.when(~F.col("_several"), F.col("id")))
+    found = matches.groupBy(*same).agg(n_matches.alias("n_matches"), F.min("price_eur").alias("lowest_price"))
     return windows.join(found, same).select("batch_id", "pos", "id", "n_matches", "lowest_price")
 
 

@@ -51,6 +51,14 @@ def test_reposts_agree_with_a_search_of_all_pairs(spark):
     assert got == want and len(want) > 50
 
 
+def test_reposts_count_an_id_with_several_offers_once(spark):
+    flat = {"arr": "75103", "price_eur": 500_000.0, "surface_m2": 50.0}
+    rows = [{**flat, "id": "mine", "source": "A"}, {**flat, "id": "twice", "source": "B"},
+            {**flat, "id": "twice", "source": "B", "price_eur": 495_000.0}, {**flat, "id": "once", "source": "C"}]
+    got = {r["pos"]: (r["n_matches"], r["lowest_price"]) for r in watch.reposted_listings(listings(spark, rows)).collect()}
+    assert got == {0: (2, 495_000.0), 1: (2, 500_000.0), 2: (2, 500_000.0), 3: (2, 495_000.0)}
+
+
 def test_verdict_changes_with_the_newest_registry_year(spark):
     old = [(f"O{i}", 1_000_000.0, "Appartement", 100.0, "Vente", "2023-03-01", "R", 2, "dvf_75103_2023.csv") for i in range(3)]
     new = [(f"N{i}", 2_000_000.0, "Appartement", 100.0, "Vente", "2024-03-01", "R", 2, "dvf_75103_2024.csv") for i in range(9)]

@@ -2,7 +2,8 @@
 
 Each micro-batch lands its lines partitioned by district and micro-batch, so
 a micro-batch that runs again after a stop replaces its own lines and no
-others. A line that is delivered again later counts once, in its latest form.
+others. A line that is delivered again later counts once, in its latest form;
+only files with lines in several micro-batches are searched for such lines.
 Benchmarks of the districts the batch touched are then recomputed from all
 landed lines of those districts (a sale whose lines came in several files is
 cleaned from all of them) and overwrite those districts' partitions of the
@@ -17,10 +18,22 @@ from pyspark.sql import functions as F
 
 from comparo.config import SCORING
 from comparo.functions.exprs import district_code_from_file
+from comparo.functions.staging import stage
 from comparo.operators.cleaning import clean_sales
 from comparo.operators.market import district_benchmarks
 
 
+def latest_lines(landed: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of every landed line in its latest form. A micro-batch
+    holds a line once, so lines of files that came in one are taken as they are."""
+    batches = landed.groupBy("source_file").agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
+    # One row per registry file.
+    again = F.broadcast(stage(batches.where("first < last").select("source_file"), "files-in-parts"))
+    once = landed.join(again, "source_file", "left_anti").select(*columns)
+    parts = landed.join(again, "source_file", "left_semi").groupBy("source_file", "row_seq")
+    return once.unionByName(parts.agg(F.max_by(F.struct(*columns), "epoch").alias("line")).select("line.*"))
+
+
 class BenchmarkSink:
     def __init__(self, landed_path: str, benchmarks_path: str):
         self.landed_path = landed_path
@@ -30,18 +43,20 @@ class BenchmarkSink:
         spark = batch.sparkSession
         lines = batch.withColumn("arr", district_code_from_file("source_file")).withColumn("epoch", F.lit(epoch).cast("long"))
         (
-            lines.write.mode("overwrite")
+            lines.dropDuplicates(["source_file", "row_seq"])
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("arr", "epoch")
             .parquet(self.landed_path)
         )
-        touched = [r["arr"] for r in lines.select("arr").distinct().collect() if r["arr"] is not None]
+        # Partition values would otherwise be read back as numbers.
+        landed = spark.read.schema(lines.schema).parquet(self.landed_path)
+        touched = [r["arr"] for r in landed.where(F.col("epoch") == epoch).select("arr").distinct().collect() if r["arr"] is not None]
         if not touched:
             return
-        # Partition values would otherwise be read back as numbers.
-        landed = spark.read.schema(lines.schema).parquet(self.landed_path).where(F.col("arr").isin(touched))
-        latest = landed.groupBy("source_file", "row_seq").agg(F.max_by(F.struct(*batch.columns), "epoch").alias("line"))
-        bench = district_benchmarks(clean_sales(latest.select("line.*"), SCORING))
+        sales = clean_sales(latest_lines(landed.where(F.col("arr").isin(touched)), batch.columns), SCORING)
+        # Quantiles read the prices twice, so the sales are cleaned before.
+        bench = district_benchmarks(stage(sales.select("arr", "eur_per_m2"), "touched-sales"))
         # A district that lost its last sale gets an empty row in place of its old one.
         bench = spark.createDataFrame([(arr,) for arr in touched], "arr string").join(bench, "arr", "left")
         (

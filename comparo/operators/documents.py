@@ -19,11 +19,12 @@ def members(json: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(json), "$", "map<string,variant>")
 
 
-def with_members(json: Column, values: Column) -> Column:
-    """A JSON object with the fields of the struct ``values`` as members, nulls
-    included. They replace members of the same name; all others stay."""
-    added = members(F.to_json(values, {"ignoreNullFields": "false"}))
-    kept = F.map_filter(members(json), lambda name, _: ~F.array_contains(F.map_keys(added), name))
+def with_members(json: Column, values: dict[str, Column]) -> Column:
+    """A JSON object with ``values`` as members, nulls included. They replace
+    members of the same name; all others stay."""
+    added = members(F.to_json(F.struct(*[v.alias(name) for name, v in values.items()]), {"ignoreNullFields": "false"}))
+    # The names are literals: the filter runs for every member, the values are worked out once.
+    kept = F.map_filter(members(json), lambda name, _: ~name.isin(*values))
     return F.to_json(F.map_concat(kept, added))
 
 
@@ -34,10 +35,15 @@ def scored_documents(scored: DataFrame, inputs: Sequence[str]) -> DataFrame:
     columns = [c for c in inputs if c not in ("raw_json", "file_name")]
     stored = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     source = F.coalesce("raw_json", stored) if "raw_json" in inputs else stored
-    added = F.struct(
-        "batch_id", "pos", enrich.resolved_url().alias("url"), enrich.url_kind(enrich.trimmed_url()).alias("url_kind"),
-        enrich.renovation_tags().alias("renovation_tags"), *VALUE_COLUMNS, enrich.analysis_text().alias("expert_analysis"),
-    )
+    added = {
+        "batch_id": F.col("batch_id"),
+        "pos": F.col("pos"),
+        "url": enrich.resolved_url(),
+        "url_kind": enrich.url_kind(enrich.trimmed_url()),
+        "renovation_tags": enrich.renovation_tags(),
+        **{c: F.col(c) for c in VALUE_COLUMNS},
+        "expert_analysis": enrich.analysis_text(),
+    }
     return scored.select(with_members(source, added).alias("document"))
 
 
@@ -55,5 +61,5 @@ def uploaded_listing_documents(candidate_files: DataFrame, sales: DataFrame) ->
         F.array_sort(F.map_keys(members(F.col("element")))).alias("kept_names"),
         "verdict",
         "premium_vs_median_pct",
-        with_members(F.col("element"), F.struct(*VALUE_COLUMNS)).alias("document"),
+        with_members(F.col("element"), {c: F.col(c) for c in VALUE_COLUMNS}).alias("document"),
     )

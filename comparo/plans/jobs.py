@@ -113,7 +113,10 @@ def run_ingest_and_rescore(spark: SparkSession, candidate_files: DataFrame, sale
         return watch.ingest_and_rescore(candidate_files, store, sales)
     run_ingest(spark, candidate_files, store_path, f"{out}/quarantine", shared_folder(spark))
     store = spark.read.option("mergeSchema", True).parquet(store_path).drop(PARTITION)
-    scored = stage(scoring.scored_listings(store, sales), "rescored")
+    # District and band figures both come from the levels, whose quantiles read the prices twice.
+    prices = stage(sales.select("arr", "surface", "eur_per_m2"), "rescore-prices")
+    levels = stage(scoring.benchmark_levels(prices), "rescore-levels")
+    scored = stage(scoring.with_scores(scoring.attach_levels(store, levels)), "rescored")
     write_documents(documents.scored_documents(scored, store.columns), f"{out}/listings")
     file_name = F.col("file_name") if "file_name" in store.columns else F.lit(None).cast("string")
     return scored.select(
@@ -172,4 +175,4 @@ def run_ingest(
             known = bad.select("file_name").limit(0)
         write_table(stage(bad.join(known, "file_name", "left_anti")), quarantine_path, mode="append")
     added = append_listings(delta, store_path, staging_root, dry_run=dry_run, partitioned=PARTITION in store.columns)
-    return IngestResult(int(labelled.count()), added, int(n_bad))
+    return IngestResult(int(validated.count()), added, int(n_bad))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comparo.config import SCORING
 from comparo.operators.cleaning import clean_sales
-from comparo.operators.documents import uploaded_listing_documents
+from comparo.operators.documents import uploaded_listing_documents, with_members
 from comparo.plans.jobs import publish_reports, run_ingest, run_ingest_and_rescore, run_market_analysis, run_scoring_export
 from comparo.sources.writers import read_report, write_report
 from tests.helpers import listings, lots
@@ -109,3 +109,11 @@ def test_report_texts_come_back_unchanged(spark, scratch):
     assert {int(r["n"]): r["text"] for r in read_report(spark, f"{scratch}/texts").collect()} == dict(enumerate(texts))
     write_report(rows.where("n > 99"), f"{scratch}/none")
     assert read_report(spark, f"{scratch}/none").columns == ["n", "text"] and read_report(spark, f"{scratch}/none").isEmpty()
+
+
+def test_added_members_are_worked_out_once_per_document(spark):
+    # Spark refuses a Python function that would run for every member.
+    length = F.udf(len, "int")
+    source = spark.createDataFrame([('{"a": 1, "n": "old", "b": null}',)], "json string")
+    r, = source.select(with_members(F.col("json"), {"n": length("json"), "none": F.lit(None).cast("string")})).collect()
+    assert json.loads(r[0]) == {"a": 1, "b": None, "n": 31, "none": None}

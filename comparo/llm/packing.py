@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comparo.functions.staging import stage
-from comparo.llm.text import arrow_rows, encoder, utf8
+from comparo.llm.text import arrow_rows, encoder, parts, utf8
 
 SEQUENCE_TOKENS = 4096
 
@@ -93,7 +93,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, id_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, task = encoder(tokenizer_json).ids, np.array([end_id], "<u4"), TaskContext.get().partitionId()
         ranks: dict[int, int] = defaultdict(int)
-        for b in batches:
+        for b in (part for whole in batches for part in parts(whole)):
             rows = []
             for doc_id, text in zip(b.column("doc_id").to_pylist(), utf8(b.column("text"))):
                 ids = np.concatenate((encode(text), end))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comparo.functions.staging import stage
-from comparo.llm.text import BoundedCache, arrow_rows, utf8
+from comparo.llm.text import BoundedCache, arrow_rows, parts, utf8
 
 BUCKETS = 1 << 18
 #: Labelled documents to learn from; with more, those with the lowest hashes.
@@ -98,15 +98,16 @@ def fit(
     found = pa.schema([("order", pa.int64()), ("label", pa.int64()), ("buckets", pa.binary()), ("values", pa.binary())])
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (part for whole in batches for part in parts(whole)):
             pairs = [features(t) for t in utf8(b.column("text"))]
             yield arrow_rows(found, [b.column("_id"), b.column("_label").cast(pa.int64()), [p[0].tobytes() for p in pairs], [p[1].tobytes() for p in pairs]])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The arrays lie in the batches themselves, which are not copied.
         examples = [
-            (np.frombuffer(i, np.int32), np.frombuffer(v, np.float32), y)
+            (np.frombuffer(i.as_buffer(), np.int32), np.frombuffer(v.as_buffer(), np.float32), y.as_py())
             for b in batches
-            for i, v, y in zip(*(b.column(c).to_pylist() for c in ("buckets", "values", "label")))
+            for i, v, y in zip(*(b.column(c) for c in ("buckets", "values", "label")))
         ]
         model = FtrlRegression()
         for _ in range(epochs):
@@ -126,7 +127,7 @@ def quality_score(text: Column, weights: np.ndarray) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for t in utf8(texts):
+        for t in (t for part in parts(texts) for t in utf8(part)):
             buckets, values = features(t)
             out.append(1 / (1 + np.exp(-float(weights[buckets] @ values + weights[-1]))))
         return pa.array(out, pa.float64())

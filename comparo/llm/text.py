@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +14,12 @@ import pyarrow as pa
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+def parts(rows: pa.RecordBatch | pa.Array, size: int = 500) -> Iterator[pa.RecordBatch | pa.Array]:
+    """Consecutive slices of a batch or column. What a task makes of its rows
+    takes several times their memory, so it is made slice by slice."""
+    return (rows.slice(i, size) for i in range(0, len(rows), size))
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of a string column as UTF-8 bytes; null becomes empty."""
     return [b or b"" for b in column.cast(pa.large_binary()).to_pylist()]

@@ -1,15 +1,18 @@
 """Byte-pair encoding and decoding of whole text columns in NumPy.
 
-Texts are cut into words, and each distinct word is encoded once. The new words
-of many texts are encoded together: their bytes lie in one flat array of symbols,
-and every round merges, in each word, the neighbouring pair that the vocabulary
-learned first. Pairs are looked up by binary search over sorted keys.
+Texts are cut into words, and each distinct word is encoded once. Many texts in
+Western characters are cut together, in one array of their characters, and Arrow
+finds their distinct words. The new words of many texts are encoded together:
+their bytes lie in one flat array of symbols, and every round merges, in each
+word, the neighbouring pair that the vocabulary learned first. Pairs are looked
+up by binary search over sorted keys.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,6 +39,40 @@ _CUT = re.compile(r"(?<=[!-~À-ÿ])(?=[ \n])")
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
 #: The letters, numbers and white space among the first 256 characters.
 _CLASSES = {r"\p{L}": "a-zA-ZªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼½¾", r"\s": r" \t-\r\x85\xa0"}
+#: Words as runs of letters, single digits, runs of marks and English endings.
+_PLAIN_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: One byte for each letter and mark of Western European texts, typographic ones included.
+_WESTERN = "cp1252"
+_WESTERN_CHARACTERS = bytes(range(256)).decode(_WESTERN, "replace")
+_WESTERN_LOWER = _WESTERN_CHARACTERS.lower().encode(_WESTERN, "replace")
+#: Bytes of each character in UTF-8.
+_WESTERN_SIZES = np.array([len(c.encode()) for c in _WESTERN_CHARACTERS])
+_SPACE, _LETTER, _NUMBER, _SIGN = range(4)
+_WESTERN_KINDS = np.array(
+    [_SPACE if c in " \t\n\v\f\r\xa0" else {"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(c)[0], _SIGN) for c in _WESTERN_CHARACTERS], np.uint8
+)
+
+
+def _binary(starts: np.ndarray, content: np.ndarray | bytes) -> pa.Array:
+    """Byte strings that follow each other in ``content``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(content)])
+
+
+def _western_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which characters of a lower-case Western text that ends with two spaces
+    begin a word of ``_PLAIN_WORDS``, and which are in words."""
+    kind = _WESTERN_KINDS[data]
+    solid = kind != _SPACE
+    first = solid & ((kind != np.append(np.uint8(_SPACE), kind[:-1])) | (kind == _NUMBER))
+    # An apostrophe within a run of marks begins no ending.
+    at = np.flatnonzero(first & (data == ord("'")))
+    one, two = data[at + 1], data[at + 2]
+    short = np.isin(one, list(b"stmd"))
+    long = (np.isin(one, list(b"rv")) & (two == ord("e"))) | ((one == ord("l")) & (two == ord("l")))
+    first[at[short | long] + 1] = False
+    for after in (at[short] + 2, at[long] + 3):
+        first[after] = solid[after]
+    return first, solid
 
 
 def _latin_pattern(spec: dict) -> re.Pattern | None:
@@ -97,7 +134,9 @@ class Codec:
             self.inner[b], self.last[b] = vocabulary[c], vocabulary[c + suffix]
         self.latin = _latin_pattern(spec)
         self.lower = '"Lowercase"' in json.dumps(spec["normalizer"])
+        self.western = self.latin is not None and json.dumps(_PLAIN_WORDS) in json.dumps(spec["pre_tokenizer"])
         self.as_bytes = {ord(c): b for c, b in alphabet.items()}
+        self.western_words = self.western_ids = pa.array([], pa.large_binary())
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
         self.held = 0
@@ -159,18 +198,29 @@ class Codec:
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
+    def _merge_words(self, data: np.ndarray, sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """Ids of words whose UTF-8 bytes follow each other in ``data``, and
+        where in these ids each word starts and the last one ends, in bytes."""
+        symbols, ends, word = self.inner[data], np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        symbols[ends - 1] = self.last[data[ends - 1]]
+        long = np.flatnonzero(sizes > LONG_WORD)
+        if len(long):
+            short = np.repeat(sizes <= LONG_WORD, sizes)
+            groups = [short, *(slice(ends[i] - sizes[i], ends[i]) for i in long)]
+            symbols, word = (np.concatenate(p) for p in zip(*(self.merge(symbols[g], word[g]) for g in groups)))
+            order = np.argsort(word, kind="stable")
+            symbols, word = symbols[order], word[order]
+        else:
+            symbols, word = self.merge(symbols, word)
+        return symbols.astype("<u4").tobytes(), np.searchsorted(word, np.arange(len(sizes) + 1)) * 4
+
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        if not words:
+            return iter(())
         spelled = [w.encode() for w in words]
-        lengths = np.fromiter(map(len, spelled), np.int64, len(words))
-        long = lengths > LONG_WORD
-        for group in [np.flatnonzero(~long), *np.flatnonzero(long)[:, None]]:
-            if len(group):
-                data, sizes = np.frombuffer(b"".join([spelled[i] for i in group]), np.uint8), lengths[group]
-                symbols, last = self.inner[data], np.cumsum(sizes) - 1
-                symbols[last] = self.last[data[last]]
-                ids, word = self.merge(symbols, np.repeat(np.arange(len(group)), sizes))
-                merged, cuts = ids.astype("<u4").tobytes(), (np.searchsorted(word, np.arange(len(group) + 1)) * 4).tolist()
-                yield from ((words[i], merged[a:b]) for i, a, b in zip(group.tolist(), cuts, cuts[1:]))
+        merged, cuts = self._merge_words(np.frombuffer(b"".join(spelled), np.uint8), np.fromiter(map(len, spelled), np.int64, len(words)))
+        cuts = cuts.tolist()
+        return ((w, merged[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
     def words(self, text: str) -> list[str]:
         """The words that a text is cut into, in their normal form."""
@@ -191,15 +241,56 @@ class Codec:
             return self.words(text)
         return [w for i, p in enumerate(self.special.split(text)) for w in ([_MARK + p] if i % 2 else self.words(p))]
 
+    def _as_western(self, text: str) -> bytes | None:
+        """The text in one byte per character, if it can be cut with others."""
+        if not self.western or self.special and self.special.search(text):
+            return None
+        try:
+            return text.encode("ascii" if text.isascii() else _WESTERN)
+        except UnicodeEncodeError:
+            return None
+
+    def _encode_western(self, texts: list[bytes]) -> Iterator[bytes]:
+        joined = b" ".join([*texts, b"  "])
+        data = np.frombuffer(joined.translate(_WESTERN_LOWER) if self.lower else joined, np.uint8)
+        first, solid = _western_words(data)
+        # Words follow each other without a gap once white space is left out.
+        letters = data[solid]
+        words = _binary(np.append(np.flatnonzero(first[solid]), len(letters)), letters)
+        # The words known already come first among the distinct ones.
+        known = len(self.western_words)
+        found = pa.concat_arrays([self.western_words, words]).dictionary_encode()
+        distinct, indices, ids = found.dictionary, found.indices[known:], self.western_ids
+        if len(distinct) > known:
+            starts = np.frombuffer(distinct.buffers()[1], np.int64)[known : len(distinct) + 1]
+            new = np.frombuffer(distinct.buffers()[2], np.uint8)[starts[0] : starts[-1]]
+            sizes = np.add.reduceat(_WESTERN_SIZES[new], starts[:-1] - starts[0])
+            merged, cuts = self._merge_words(np.frombuffer(new.tobytes().decode(_WESTERN).encode(), np.uint8), sizes)
+            ids = pa.concat_arrays([ids, _binary(cuts, merged)])
+        if distinct.nbytes + ids.nbytes > CACHE_BYTES // 6:
+            # All words kept are hashed again with each group of texts, so few are.
+            used = pa.array(np.unique(indices))
+            self.western_words, self.western_ids = distinct.take(used), ids.take(used)
+        else:
+            self.western_words, self.western_ids = distinct, ids
+        ids = ids.take(indices)
+        ends = np.cumsum([0] + [len(t) + 1 for t in texts])
+        cuts = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(np.flatnonzero(first), ends)].tolist()
+        content = memoryview(ids.buffers()[2] or b"")
+        return (bytes(content[a:b]) for a, b in zip(cuts, cuts[1:]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self._parts(t) for t in texts]
+        western = [self._as_western(t) for t in texts]
+        together = self._encode_western([w for w in western if w is not None]) if self.western else iter(())
+        split = [self._parts(t) for t, w in zip(texts, western) if w is None]
         missing = set().union(*split) - self.new.keys()
         known = {w: i for w in missing if (i := self.old.get(w) or self.added.get(w))}
         known.update(self._encode_words(list(missing - known.keys())))
         self.new.update(known)
         self.held += sum([len(w) + len(i) + 150 for w, i in known.items()])
-        out = [b"".join([self.new[w] for w in words]) for words in split]
+        alone = (b"".join([self.new[w] for w in words]) for words in split)
+        out = [next(alone if w is None else together) for w in western]
         if self.held > CACHE_BYTES // 2:
             # Words still in use come back from the old ones.
             self.old = self.new if self.held < CACHE_BYTES else {}
@@ -235,11 +326,11 @@ def decoder(tokenizer_json: str) -> Decoder:
     return Decoder(tokenizer_json)
 
 
-def grouped(texts: pa.Array) -> Iterator[list[str]]:
+def grouped(texts: pa.Array, characters: int = GROUP_CHARACTERS) -> Iterator[list[str]]:
     """The texts in order, in groups of bounded length; null becomes empty."""
     group, size = [], 0
     for text in (t for i in range(0, len(texts), 100) for t in texts.slice(i, 100).to_pylist()):
-        if group and size + len(text or "") > GROUP_CHARACTERS:
+        if group and size + len(text or "") > characters:
             yield group
             group, size = [], 0
         group.append(text or "")

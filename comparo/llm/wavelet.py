@@ -27,6 +27,8 @@ from comparo.llm.text import arrow_rows
 MAGIC = b"WAVELET1"
 #: Tokens after which a task closes a shard and starts the next.
 SHARD_TOKENS = 4 << 20
+#: Characters of texts encoded together: more of them share their words.
+GROUP_CHARACTERS = 4 << 20
 
 
 class BitPlane:
@@ -174,7 +176,7 @@ def write_shards(
             return arrow_rows(schema, [[task], [part], [write_file(folder, f"{task:06d}-{part:04d}.wavelet", content)], [tokens]])
 
         for b in batches:
-            encoded = (ids for texts in grouped(b.column("text")) for ids in encode(texts))
+            encoded = (ids for texts in grouped(b.column("text"), GROUP_CHARACTERS) for ids in encode(texts))
             for doc_id, content in zip(b.column("doc_id").to_pylist(), encoded):
                 ids = np.frombuffer(content + end, "<u4")
                 doc_ids.append(doc_id)
